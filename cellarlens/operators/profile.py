@@ -146,31 +146,42 @@ def top_value_counts(long_text: DataFrame, by: Sequence[str], k: int = 10,
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson r for every ordered pair of columns, over rows where both are present.
 
-    One wide aggregate of co-moments; r is NULL when fewer than two rows pair up or
-    a column is constant over them (no error, unlike ``corr`` under ANSI mode).
+    Each row emits its present (x, y) pairs; co-moments are summed per pair with a
+    map-side partial aggregate, so only one small row per pair and partition moves.
+    r is NULL when fewer than two rows pair up or a column is constant over them
+    (no error, unlike ``corr`` under ANSI mode).
     """
     by = list(by)
     cols = list(columns)
     typed = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        aggs.append(F.when((F.count(a) >= 2) & (F.var_samp(a) > 0), F.lit(1.0)).alias(f"_d{i}"))
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            aggs.append(F.try_divide(
-                F.regr_sxy(F.col(b), F.col(a)),
-                F.sqrt(F.regr_sxx(F.col(b), F.col(a)) * F.regr_syy(F.col(b), F.col(a)))
-            ).alias(f"_r{i}_{j}"))
-    wide = typed.groupBy(*by).agg(*aggs)
-    cells = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                r = F.col(f"_d{i}")
-            else:
-                r = F.col(f"_r{min(i, j)}_{max(i, j)}")
-            cells.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
-    return wide.select(*by, F.explode(F.array(*cells)).alias("_cell")).select(*by, "_cell.*")
+    pairs = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"),
+                 F.col(cols[j]).alias("y"))
+        for i in range(len(cols)) for j in range(i, len(cols))])
+    present = F.filter(pairs, lambda p: p["x"].isNotNull() & p["y"].isNotNull())
+    exploded = typed.select(*by, F.explode(present).alias("_p")).select(*by, "_p.*")
+    moments = exploded.groupBy(*by, "i", "j").agg(
+        F.count(F.lit(1)).alias("_n"), F.var_samp("x").alias("_vx"),
+        F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"),
+        F.regr_syy("y", "x").alias("_syy"))
+    r = F.when(F.col("i") == F.col("j"),
+               F.when((F.col("_n") >= 2) & (F.col("_vx") > 0), F.lit(1.0))) \
+        .otherwise(F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    x_name = F.element_at(names, F.col("i") + 1)
+    y_name = F.element_at(names, F.col("j") + 1)
+    cells = F.when(F.col("i") == F.col("j"), F.array(F.struct(x_name.alias("x"), y_name.alias("y"),
+                                                                r.alias("r")))) \
+        .otherwise(F.array(F.struct(x_name.alias("x"), y_name.alias("y"), r.alias("r")),
+                           F.struct(y_name.alias("x"), x_name.alias("y"), r.alias("r"))))
+    found = moments.select(*by, F.explode(cells).alias("_c")).select(*by, "_c.*")
+    # Pairs that never co-occur still get a row, with r NULL.
+    groups = typed.select(*by).distinct() if by else None
+    grid = F.explode(F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"))
+                               for a in cols for b in cols])).alias("_g")
+    every = (groups.select(*by, grid) if by else df.sparkSession.range(1).select(grid)) \
+        .select(*by, "_g.*")
+    return every.join(found, [*by, "x", "y"], "left").select(*by, "x", "y", "r")
 
 
 def sign_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -30,11 +30,13 @@ def _numeric_values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
+                    wide_names: Sequence[str] | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
-    Returns one row per group present and probability: ``*by, p, value``.  NULL (and
-    NaN) values are skipped; a group without values gives no rows.
+    Returns one row per group present and probability: ``*by, p, value``; with
+    ``wide_names``, one row per group with one named column per probability.  NULL
+    (and NaN) values are skipped; a group without values gives no rows.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -85,26 +87,52 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     start = F.element_at("_below", F.col("_i") + 1) + F.col("_cum") - F.col("_c")
     end = start + F.col("_c")
 
-    def at_rank(k: str) -> Column:
-        return F.max(F.when((start <= F.col(k)) & (F.col(k) < end), F.col("_x")))
-
+    def at_rank(k: str, i: int | None = None) -> Column:
+        hit = (start <= F.col(k)) & (F.col(k) < end)
+        if i is not None:
+            hit = hit & (F.col("_i") == i)
+        return F.max(F.when(hit, F.col("_x")))
+
+    if wide_names is not None:
+        return ranked.groupBy(*by).agg(*[
+            _interpolate(at_rank("_k0", i), at_rank("_k1", i),
+                         F.max(F.when(F.col("_i") == i, F.col("_frac")))).alias(name)
+            for i, name in enumerate(wide_names)])
     picked = (ranked.groupBy(*by, "_i", "p")
               .agg(at_rank("_k0").alias("_v0"), at_rank("_k1").alias("_v1"),
                    F.first("_frac").alias("_frac")))
-    interpolated = F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))
-    checked = F.when(F.col("_v0").isNotNull() & F.col("_v1").isNotNull(), interpolated) \
-        .otherwise(F.raise_error(F.lit("quantile rank fell outside its sketch bracket")))
-    return picked.select(*by, "p", checked.cast("double").alias("value"))
+    return picked.select(*by, "p", _interpolate(F.col("_v0"), F.col("_v1"), F.col("_frac"))
+                         .alias("value"))
+
+
+def _interpolate(v0: Column, v1: Column, frac: Column) -> Column:
+    value = v0 + frac * (v1 - v0)
+    return F.when(v0.isNotNull() & v1.isNotNull(), value).otherwise(
+        F.raise_error(F.lit("quantile rank fell outside its sketch bracket"))).cast("double")
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                  by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """The quantiles of each group as one row with one named column per probability."""
-    q = exact_quantiles(df, value, probs, by, accuracy)
-    by = list(by)
-    cols = [F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(name)
-            for p, name in zip(probs, names)]
-    return q.groupBy(*by).agg(*cols)
+    return exact_quantiles(df, value, probs, by, accuracy, wide_names=list(names))
+
+
+def column_quantiles(df: DataFrame, wanted: dict[str, Sequence[tuple[float, str]]],
+                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Quantiles of several columns in one pass, as a single row.
+
+    ``wanted`` maps a column to (probability, output name) pairs.  The columns are
+    unpivoted and ranked together as groups, so the passes are shared.
+    """
+    columns = list(wanted)
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "_column", "_value")
+    probs = sorted({p for pairs in wanted.values() for p, _ in pairs})
+    names = [f"_q{i}" for i in range(len(probs))]
+    per_column = exact_quantiles(long, "_value", probs, ["_column"], accuracy, wide_names=names)
+    return per_column.agg(*[
+        F.max(F.when(F.col("_column") == c, F.col(names[probs.index(p)]))).alias(out)
+        for c, pairs in wanted.items() for p, out in pairs])
 
 
 def quantile_buckets(df: DataFrame, value: str, labels: Sequence[str], label_col: str,

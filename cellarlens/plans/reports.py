@@ -17,7 +17,7 @@ from cellarlens.functions.numeric import safe_ratio
 from cellarlens.operators.attach import attach_stats
 from cellarlens.operators.inference import mean_confidence_interval, welch_t_test
 from cellarlens.operators.profile import box_stats, histogram
-from cellarlens.operators.quantiles import quantile_buckets, quantile_row
+from cellarlens.operators.quantiles import column_quantiles, quantile_buckets, quantile_row
 from cellarlens.operators.ranking import largest, running_total, share_of_total, smallest
 from cellarlens.plans.summary import profitable_rows
 from cellarlens.schemas import WIDE_CENTS, WIDE_MONEY
@@ -42,9 +42,8 @@ def promotion_candidates(rows: DataFrame, sales_q: float = 0.15,
     """Brands whose sales are at or below the low quantile of brand sales and whose
     mean margin is at or above the high quantile of brand margins."""
     brands = brand_performance(rows)
-    thresholds = attach_stats(
-        quantile_row(brands, "TotalSalesDollars", [sales_q], ["sales_threshold"]),
-        quantile_row(brands, "ProfitMargin", [margin_q], ["margin_threshold"]))
+    thresholds = column_quantiles(brands, {"TotalSalesDollars": [(sales_q, "sales_threshold")],
+                                           "ProfitMargin": [(margin_q, "margin_threshold")]})
     flagged = attach_stats(brands, thresholds)
     return (flagged.where((F.col("TotalSalesDollars").cast("double") <= F.col("sales_threshold"))
                           & (F.col("ProfitMargin") >= F.col("margin_threshold")))

@@ -13,13 +13,14 @@ from cellarlens.plans import audits, exploration, profiling, reports
 from cellarlens.plans.report_job import run_analysis_report
 from cellarlens.plans.summary import (
     profitable_rows, store_vendor_sales_summary, summary_from_tables, summary_raw)
-from cellarlens.session import run_dir
+from cellarlens.session import materialize, run_dir
 from cellarlens.sources import csv_lines
 from cellarlens.sources.tables import load_all_inputs, load_tables, read_table
 
 
 def _summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summary_from_tables(load_tables(spark, base_dir))
+    """The summary, computed once per query and read back by every later pass."""
+    return materialize(summary_from_tables(load_tables(spark, base_dir)))
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/cellarlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for a table that many later passes read (such as the summary under the
+    quantile and profile passes): they read the stored rows instead of re-running
+    the joins and aggregates, and a lost executor recomputes from the stored copy.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
