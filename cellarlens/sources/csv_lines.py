@@ -197,8 +197,7 @@ def read_landed_lines(spark: SparkSession, folder: str, glob: str = "*.csv") ->
     Each file is read whole (``wholetext``) so its lines keep their order and
     numbers; the file's modification time stands for its arrival time.
     """
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-             .text(folder)
+    files = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz")
                      .alias("arrived_at"), "value"))
