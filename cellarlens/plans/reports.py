@@ -21,6 +21,7 @@ from cellarlens.operators.quantiles import column_quantiles, quantile_buckets, q
 from cellarlens.operators.ranking import largest, running_total, share_of_total, smallest
 from cellarlens.plans.summary import profitable_rows
 from cellarlens.schemas import WIDE_CENTS, WIDE_MONEY
+from cellarlens.session import materialize
 
 ORDER_SIZES = ("Small", "Medium", "Large")
 COHORTS = ("top", "low")
@@ -122,9 +123,11 @@ def bulk_price_effect(rows: DataFrame) -> DataFrame:
 
 
 def unit_price_box_by_order_size(rows: DataFrame) -> DataFrame:
+    """Box figures of unit price per order size.  The sized rows are stored once, so
+    the quartile passes do not each recompute the tercile edges."""
     sized = with_order_size(rows).where(F.col("OrderSize").isNotNull())
-    return box_stats(sized.select("OrderSize", F.col("UnitPurchasePrice").alias("value")),
-                     ["OrderSize"])
+    prices = materialize(sized.select("OrderSize", F.col("UnitPurchasePrice").alias("value")))
+    return box_stats(prices, ["OrderSize"])
 
 
 def slow_moving_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
@@ -178,7 +181,7 @@ def margin_difference_test(rows: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 
 def margin_histogram_by_cohort(rows: DataFrame, bins: int = 30) -> DataFrame:
-    margins = sales_cohorts(rows).select("cohort", F.col("ProfitMargin").alias("value"))
+    margins = materialize(sales_cohorts(rows).select("cohort", F.col("ProfitMargin").alias("value")))
     return histogram(margins, ["cohort"], bins)
 
 

@@ -213,7 +213,3 @@ def dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return reports.dashboard_totals(summary_from_tables(t), t["vendor_invoice"])
 
-
-def top_vendors_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flagship question: which ten vendors sell the most (profitable rows)?"""
-    return top_vendors_by_sales(spark, base_dir)
