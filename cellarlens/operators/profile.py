@@ -3,7 +3,8 @@ values, correlations, sign and NULL audits.
 
 Many columns are profiled together: either one wide aggregate over all columns, or
 an ``unpivot`` to (column_name, value) followed by one grouped aggregate.  There is
-never one job per column, and per-group statistics are attached by key.
+never one job per column.  The groups are the profiled columns and subsets, a
+number fixed by the caller, so their statistics are broadcast back to the values.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def describe(long: DataFrame, by: Sequence[str], value: str = "value") -> DataFr
         F.stddev_samp(value).alias("stddev"), F.min(value).alias("min"),
         F.max(value).alias("max"))
     quartiles = quantile_row(present, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"], by)
-    return (stats.join(quartiles, by, "left")
+    return (stats.join(F.broadcast(quartiles), by, "left")
             .select(*by, "n", "mean", "stddev", "min", "q25", "q50", "q75", "max"))
 
 
@@ -67,12 +68,12 @@ def histogram(long: DataFrame, by: Sequence[str], bins: int = 30,
     guess = (F.floor((x - F.col("_lo")) / width) + 1).cast("long")
     corrected = (F.when(x < lower(guess), guess - 1)
                  .when(x >= lower(guess + 1), guess + 1).otherwise(guess))
-    binned = attach_stats(present, ranges, by).select(
+    binned = attach_stats(present, ranges, by, few_groups=True).select(
         *by, F.least(F.greatest(corrected, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("rows"))
     grid = ranges.select(*by, "_lo", "_hi",
                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (grid.join(counts, [*by, "bin"], "left")
+    return (grid.join(F.broadcast(counts), [*by, "bin"], "left")
             .select(*by, "bin", lower(F.col("bin")).alias("lower"),
                     lower(F.col("bin") + 1).alias("upper"),
                     F.coalesce("rows", F.lit(0).cast("long")).alias("rows")))
@@ -98,7 +99,7 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
         return F.col("_min") + i.cast("double") * step
 
     usable = (F.col("_n") >= 2) & (F.col("_h") > 0)
-    kernel = attach_stats(present, stats, by).where(usable).select(
+    kernel = attach_stats(present, stats, by, few_groups=True).where(usable).select(
         *by, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"),
         F.col(value), F.col("_h"), F.col("_min"), F.col("_max"))
     z = (grid_x(F.col("point")) - F.col(value)) / F.col("_h")
@@ -106,7 +107,7 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
     grid = stats.select(*by, "_n", "_h", "_min", "_max",
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     norm = F.col("_n").cast("double") * F.col("_h") * math.sqrt(2.0 * math.pi)
-    return (grid.join(sums, [*by, "point"], "left")
+    return (grid.join(F.broadcast(sums), [*by, "point"], "left")
             .select(*by, F.col("point").cast("int").alias("point"),
                     grid_x(F.col("point")).alias("x"),
                     F.when(usable, F.coalesce("_k", F.lit(0.0)) / norm).alias("density")))
@@ -122,11 +123,12 @@ def box_stats(long: DataFrame, by: Sequence[str], value: str = "value") -> DataF
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"))
     x = F.col(value)
-    whiskers = attach_stats(present, fences.select(*by, "_lf", "_uf"), by).groupBy(*by).agg(
+    whiskers = attach_stats(present, fences.select(*by, "_lf", "_uf"), by,
+                            few_groups=True).groupBy(*by).agg(
         F.min(F.when(x >= F.col("_lf"), x)).alias("lower_whisker"),
         F.max(F.when(x <= F.col("_uf"), x)).alias("upper_whisker"),
         F.count_if((x < F.col("_lf")) | (x > F.col("_uf"))).alias("outliers"))
-    return (fences.join(whiskers, by, "inner")
+    return (fences.join(F.broadcast(whiskers), by, "inner")
             .select(*by, "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
                     "outliers"))
 

@@ -31,12 +31,15 @@ def _numeric_values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
-                    wide_names: Sequence[str] | None = None) -> DataFrame:
+                    wide_names: Sequence[str] | None = None,
+                    few_groups: bool = True) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
     Returns one row per group present and probability: ``*by, p, value``; with
     ``wide_names``, one row per group with one named column per probability.  NULL
     (and NaN) values are skipped; a group without values gives no rows.
+    ``few_groups`` (the default) broadcasts the per-group targets; pass False when
+    the number of groups grows with the data.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -69,7 +72,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     target_frame = stats.select(*by, F.array(*targets).alias("_t"))
 
     counts = base.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    with_targets = attach_stats(counts, target_frame, by)
+    with_targets = attach_stats(counts, target_frame, by, few_groups)
 
     below = with_targets.groupBy(*by).agg(F.array(*[
         F.coalesce(F.sum(F.when(F.col("_x") < F.col("_t")[i]["lo"], F.col("_c"))), F.lit(0))
@@ -83,7 +86,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                        F.col("_tt.frac").alias("_frac")))
     running = Window.partitionBy(*by, "_i").orderBy("_x").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = attach_stats(bracket.withColumn("_cum", F.sum("_c").over(running)), below, by)
+    ranked = attach_stats(bracket.withColumn("_cum", F.sum("_c").over(running)), below, by,
+                          few_groups)
     start = F.element_at("_below", F.col("_i") + 1) + F.col("_cum") - F.col("_c")
     end = start + F.col("_c")
 
@@ -112,9 +116,11 @@ def _interpolate(v0: Column, v1: Column, frac: Column) -> Column:
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                 by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                 by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
+                 few_groups: bool = True) -> DataFrame:
     """The quantiles of each group as one row with one named column per probability."""
-    return exact_quantiles(df, value, probs, by, accuracy, wide_names=list(names))
+    return exact_quantiles(df, value, probs, by, accuracy, wide_names=list(names),
+                           few_groups=few_groups)
 
 
 def column_quantiles(df: DataFrame, wanted: dict[str, Sequence[tuple[float, str]]],
