@@ -22,11 +22,14 @@ ReportFn = Callable[[DataFrame, DataFrame], DataFrame]
 REPORTS: dict[str, ReportFn] = {
     "summary_describe": lambda s, inv: profiling.summary_describe(s),
     "summary_histograms": lambda s, inv: profiling.summary_histograms(s),
+    "density_curves": lambda s, inv: profiling.density_curves(s),
     "box_stats": lambda s, inv: profiling.box_stats(s),
     "top_value_counts": lambda s, inv: profiling.top_value_counts(s),
     "correlation_matrix": lambda s, inv: profiling.correlation_matrix(s),
     "sign_audit": lambda s, inv: profiling.sign_audit(s),
     "dashboard_totals": lambda s, inv: reports.dashboard_totals(s, inv),
+    "brand_performance_table": lambda s, inv: reports.brand_performance(profitable_rows(s)),
+    "vendor_contribution_table": lambda s, inv: reports.vendor_contribution(profitable_rows(s)),
     "promotion_candidates": lambda s, inv: reports.promotion_candidates(profitable_rows(s)),
     "top_vendors_by_sales": lambda s, inv: reports.top_vendors_by_sales(profitable_rows(s)),
     "top_brands_by_sales": lambda s, inv: reports.top_brands_by_sales(profitable_rows(s)),
@@ -34,11 +37,15 @@ REPORTS: dict[str, ReportFn] = {
     "purchase_pareto": lambda s, inv: reports.purchase_pareto(profitable_rows(s)),
     "procurement_dependency": lambda s, inv: reports.procurement_dependency(profitable_rows(s)),
     "bulk_price_effect": lambda s, inv: reports.bulk_price_effect(profitable_rows(s)),
+    "unit_price_box_by_order_size": lambda s, inv: reports.unit_price_box_by_order_size(
+        profitable_rows(s)),
     "slow_moving_vendors": lambda s, inv: reports.slow_moving_vendors(profitable_rows(s)),
     "unsold_capital_by_vendor": lambda s, inv: reports.unsold_capital_by_vendor(profitable_rows(s)),
     "unsold_capital_total": lambda s, inv: reports.unsold_capital_total(profitable_rows(s)),
     "margin_intervals": lambda s, inv: reports.margin_intervals(profitable_rows(s)),
     "margin_difference_test": lambda s, inv: reports.margin_difference_test(profitable_rows(s)),
+    "margin_histogram_by_cohort": lambda s, inv: reports.margin_histogram_by_cohort(
+        profitable_rows(s)),
 }
 
 

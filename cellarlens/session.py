@@ -25,6 +25,16 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Extra settings for large clusters reading many terabytes: bigger scan splits and
+# shuffle partitions sized by AQE from the measured data rather than a fixed count.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+}
+
 
 def build_session(app_name: str = "cellarlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
