@@ -19,6 +19,15 @@ from cellarlens.operators.attach import attach_stats
 from cellarlens.operators.quantiles import quantile_row
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Balance rows over all cores before a step that multiplies them.
+
+    Adaptive execution packs a small table into few partitions; a step that emits
+    a hundred rows per input row should instead start from every core.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def unpivot_numeric(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
                     name_col: str = "column_name", value_col: str = "value") -> DataFrame:
     """Long form (ids..., column_name, value double) of the listed columns."""
@@ -99,7 +108,7 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
         return F.col("_min") + i.cast("double") * step
 
     usable = (F.col("_n") >= 2) & (F.col("_h") > 0)
-    kernel = attach_stats(present, stats, by, few_groups=True).where(usable).select(
+    kernel = attach_stats(spread(present), stats, by, few_groups=True).where(usable).select(
         *by, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"),
         F.col(value), F.col("_h"), F.col("_min"), F.col("_max"))
     z = (grid_x(F.col("point")) - F.col(value)) / F.col("_h")
@@ -160,8 +169,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"),
                  F.col(cols[j]).alias("y"))
         for i in range(len(cols)) for j in range(i, len(cols))])
-    present = F.filter(pairs, lambda p: p["x"].isNotNull() & p["y"].isNotNull())
-    exploded = typed.select(*by, F.explode(present).alias("_p")).select(*by, "_p.*")
+    exploded = (spread(typed).select(*by, F.explode(pairs).alias("_p")).select(*by, "_p.*")
+                .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     moments = exploded.groupBy(*by, "i", "j").agg(
         F.count(F.lit(1)).alias("_n"), F.var_samp("x").alias("_vx"),
         F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"),
