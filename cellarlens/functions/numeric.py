@@ -27,3 +27,13 @@ def round_half_even(c: Column | str, places: int = 2) -> Column:
     """
     scale = float(10 ** places)
     return F.rint(to_double(c) * scale) / scale
+
+
+def cast_volume(c: Column | str, lenient: bool = False) -> Column:
+    """Volume text (millilitres) as a double.
+
+    Strict by default: under ANSI mode text that is not a number fails the job.  With
+    ``lenient`` such text becomes NULL instead.
+    """
+    col = _c(c)
+    return col.try_cast("double") if lenient else col.cast("double")

@@ -69,11 +69,21 @@ def sales_without_purchases(purchases: DataFrame, store_sales: DataFrame) -> Dat
     return sold.join(bought, ["VendorNo", "Brand"], "left_anti")
 
 
+VENDOR_KEYS = {"purchases": "VendorNumber", "purchase_prices": "VendorNumber",
+               "vendor_invoice": "VendorNumber", "store_sales": "VendorNo"}
+
+
+def vendor_slice(tables: dict[str, DataFrame], vendor: int = HOT_VENDOR) -> dict[str, DataFrame]:
+    """One vendor's rows of each table; the filter is pushed into each Parquet scan."""
+    return {name: tables[name].where(F.col(key) == vendor) for name, key in VENDOR_KEYS.items()}
+
+
 def vendor_trace(tables: dict[str, DataFrame], vendor: int = HOT_VENDOR) -> DataFrame:
     """One vendor's rows and totals in each of the four tables (filters reach the scan)."""
+    mine = vendor_slice(tables, vendor)
+
     def trail(name, df, key, qty, dollars, freight):
-        mine = df.where(F.col(key) == vendor)
-        return mine.agg(
+        return mine[name].agg(
             F.count(F.lit(1)).alias("rows"),
             (F.sum(qty) if qty else F.lit(None)).cast("bigint").alias("quantity"),
             (F.sum(dollars) if dollars else F.lit(None)).cast(WIDE_MONEY).alias("dollars"),

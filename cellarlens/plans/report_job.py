@@ -46,6 +46,8 @@ REPORTS: dict[str, ReportFn] = {
     "margin_difference_test": lambda s, inv: reports.margin_difference_test(profitable_rows(s)),
     "margin_histogram_by_cohort": lambda s, inv: reports.margin_histogram_by_cohort(
         profitable_rows(s)),
+    "margin_density_by_cohort": lambda s, inv: reports.margin_density_by_cohort(
+        profitable_rows(s)),
 }
 
 

@@ -153,3 +153,16 @@ SELECT g.cohort, CAST(g.bin AS INTEGER) AS bin, g.lower, g.upper, count(p.value)
 FROM g LEFT JOIN present p ON p.cohort = g.cohort AND p.value >= g.lower
      AND (p.value < g.upper OR g.bin = 30)
 GROUP BY g.cohort, g.bin, g.lower, g.upper"""
+
+MARGIN_DENSITY_BY_COHORT = f"""WITH {SUMMARY_CTES}, {_COHORTS},
+present AS (SELECT cohort, ProfitMargin AS value FROM cohorts WHERE ProfitMargin IS NOT NULL),
+s AS (SELECT cohort, count(value) AS n, stddev_samp(value) AS sd, min(value) AS mn, max(value) AS mx
+      FROM present GROUP BY cohort),
+h AS (SELECT *, sd * pow(n, -0.2) AS h FROM s),
+g AS (SELECT h.*, p.point, mn + p.point * ((mx - mn) / 199) AS x FROM h, range(0, 200) p(point))
+SELECT g.cohort, CAST(g.point AS INTEGER) AS point, g.x,
+       CASE WHEN g.n >= 2 AND g.h > 0
+            THEN sum(exp(-0.5 * ((g.x - v.value) / g.h) * ((g.x - v.value) / g.h)))
+                 / (g.n * g.h * sqrt(2 * pi())) END AS density
+FROM g JOIN present v ON v.cohort = g.cohort
+GROUP BY g.cohort, g.point, g.x, g.n, g.h"""

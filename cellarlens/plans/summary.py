@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cellarlens.functions import round_half_even, safe_ratio, strip_text
+from cellarlens.functions.numeric import cast_volume
 from cellarlens.schemas import CENTS, PURCHASE_GRAIN, SALES_SUM_COLUMNS, SUMMARY_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -103,7 +104,7 @@ def summary_clean(raw: DataFrame) -> DataFrame:
         strip_text("Description").alias("Description"),
         F.col("PurchasePrice").cast(CENTS).alias("PurchasePrice"),
         F.col("ActualPrice").cast(CENTS).alias("ActualPrice"),
-        F.coalesce(F.col("Volume").cast("double"), F.lit(1.0)).alias("Volume"),
+        F.coalesce(cast_volume("Volume"), F.lit(1.0)).alias("Volume"),
         F.col("TotalPurchasedQuantity"),
         purchased_dollars.alias("TotalPurchasedDollars"),
         sold.alias("TotalSalesQuantity"),

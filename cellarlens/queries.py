@@ -209,6 +209,10 @@ def margin_histogram_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.margin_histogram_by_cohort(_rows(spark, base_dir))
 
 
+def margin_density_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.margin_density_by_cohort(_rows(spark, base_dir))
+
+
 def dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     t = load_tables(spark, base_dir)
     return reports.dashboard_totals(summary_from_tables(t), t["vendor_invoice"])

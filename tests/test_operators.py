@@ -154,3 +154,12 @@ def test_no_nan_in_profiles(spark):
     long = values(spark, [1.0], "value").withColumn("g", F.lit("one"))
     r = profile.describe(long, ["g"]).collect()[0]
     assert r.n == 1 and r.stddev is None and not math.isnan(r.mean)
+
+
+def test_cast_volume_strict_and_lenient(spark):
+    from cellarlens.functions.numeric import cast_volume
+
+    df = spark.createDataFrame([("750",), ("Unknown",)], "v string")
+    assert [r[0] for r in df.select(cast_volume("v", lenient=True)).collect()] == [750.0, None]
+    with pytest.raises(Exception):
+        df.select(cast_volume("v")).collect()

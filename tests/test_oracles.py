@@ -27,6 +27,8 @@ CASES = {
     "dashboard_totals": (q.dashboard_totals, reports_sql.DASHBOARD_TOTALS, 9),
     "margin_histogram_by_cohort": (q.margin_histogram_by_cohort,
                                    reports_sql.MARGIN_HISTOGRAM_BY_COHORT, 9),
+    "margin_density_by_cohort": (q.margin_density_by_cohort,
+                                 reports_sql.MARGIN_DENSITY_BY_COHORT, 7),
     "summary_describe": (q.summary_describe, profiling_sql.SUMMARY_DESCRIBE, 9),
     "summary_histograms": (q.summary_histograms, profiling_sql.SUMMARY_HISTOGRAMS, 9),
     "density_curves": (q.density_curves, profiling_sql.DENSITY_CURVES, 7),

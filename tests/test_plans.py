@@ -21,7 +21,7 @@ QUERY_NAMES = [
     "procurement_dependency", "bulk_price_effect", "slow_moving_vendors",
     "unsold_capital_by_vendor", "unsold_capital_total", "margin_intervals",
     "margin_difference_test", "dashboard_totals", "vendor_contribution_table",
-    "brand_performance_table", "margin_histogram_by_cohort", "approx_line_quantiles",
+    "brand_performance_table", "margin_histogram_by_cohort", "margin_density_by_cohort", "approx_line_quantiles",
     "vendor_price_breakdown", "freight_by_vendor",
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
