@@ -2,61 +2,68 @@
 
 The table holds one row per (VendorNumber, PONumber): the latest by LoadedAt, so a
 re-sent invoice replaces the earlier one and exact repeats collapse.  It is stored
-in hash buckets of the key; each micro-batch rewrites only the buckets its keys
-fall in (dynamic partition overwrite), merging them with ``max_by`` on LoadedAt,
-which has a map-side partial step, so a vendor with a third of all invoices still
-merges in parallel.  The merge is idempotent, so a replayed batch leaves the table
-unchanged.  Rows with a NULL key part are not merged.
+in buckets of PO-number ranges.  PO numbers grow with time, so a micro-batch's keys
+fall in a few recent ranges (plus the ranges of any re-sent invoices), and only
+those partitions are read (partition pruning) and rewritten (dynamic partition
+overwrite); the rest of the table is never touched.  Merging uses ``max_by`` on
+LoadedAt, which has a map-side partial step, so a vendor with a third of all
+invoices still merges in parallel.  The merge is idempotent: a replayed batch
+leaves the table unchanged.  Rows with a NULL key part are not merged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from cellarlens.session import materialize
 from cellarlens.streaming.common import with_trigger
 
 KEYS = ["VendorNumber", "PONumber"]
-DEFAULT_BUCKETS = 64
+# PO numbers per stored bucket; size it so a bucket holds a few hundred megabytes.
+DEFAULT_PO_RANGE = 10_000
 
 
-def latest_per_key(rows: DataFrame, columns: list[str], buckets: int) -> DataFrame:
-    """The latest row of each key, with its bucket number."""
+def po_bucket(po_range: int) -> Column:
+    return F.floor(F.col("PONumber") / F.lit(po_range)).cast("bigint")
+
+
+def latest_per_key(rows: DataFrame, columns: list[str], po_range: int) -> DataFrame:
+    """The latest row of each complete key, with its bucket number."""
     keyed = rows.where(F.col("VendorNumber").isNotNull() & F.col("PONumber").isNotNull())
     latest = keyed.groupBy(*KEYS).agg(
         F.max_by(F.struct(*columns), F.col("LoadedAt")).alias("_row"))
-    return latest.select("_row.*").withColumn(
-        "bucket", F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int"))
+    return latest.select("_row.*").withColumn("bucket", po_bucket(po_range))
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch into the buckets it touches."""
+                 po_range: int = DEFAULT_PO_RANGE) -> None:
+    """Merge one micro-batch into the buckets its keys fall in."""
     spark = batch.sparkSession
     columns = batch.columns
-    incoming = latest_per_key(batch, columns, buckets)
+    incoming = materialize(latest_per_key(batch, columns, po_range))
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return
     try:
-        current = spark.read.parquet(table)
-        touched = incoming.select("bucket").distinct()
-        affected = current.join(touched, "bucket", "left_semi").select(*columns, "bucket")
-        merged = latest_per_key(affected.drop("bucket").unionByName(incoming.drop("bucket")),
-                                columns, buckets)
+        current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+        both = current.select(*columns).unionByName(incoming.select(*columns))
+        merged = latest_per_key(both, columns, po_range)
     except AnalysisException:
         merged = incoming
-    # Cut the lineage to the table before overwriting part of it.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The merged buckets are stored first, so the overwrite never reads what it replaces.
+    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
 
 
 def start_invoice_upsert(invoices: DataFrame, table: str, checkpoint: str,
-                         buckets: int = DEFAULT_BUCKETS,
+                         po_range: int = DEFAULT_PO_RANGE,
                          available_now: bool = False) -> StreamingQuery:
     writer = (invoices.writeStream.queryName("invoice_upsert")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table, buckets)))
+              .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, table, po_range)))
     return with_trigger(writer, available_now).start()
 
 

@@ -113,9 +113,9 @@ def test_invoice_upsert_keeps_latest_and_ignores_replays(spark, scratch_dir):
                                    "VendorNumber bigint, PONumber bigint, Freight decimal(18,4), LoadedAt string") \
         .withColumn("LoadedAt", F.col("LoadedAt").cast("timestamp_ntz"))
     table = f"{scratch_dir}/invoices"
-    upsert_batch(first.select(*[c.split()[0] for c in schema.split(", ")]), 0, table, buckets=4)
-    upsert_batch(resent, 1, table, buckets=4)
-    upsert_batch(resent, 1, table, buckets=4)
+    upsert_batch(first.select(*[c.split()[0] for c in schema.split(", ")]), 0, table, po_range=4)
+    upsert_batch(resent, 1, table, po_range=4)
+    upsert_batch(resent, 1, table, po_range=4)
     got = {(r.VendorNumber, r.PONumber): r.Freight
            for r in read_current_invoices(spark, table).collect()}
     assert got == {(1, 7): D("1.5000"), (2, 8): D("2.0000")}
