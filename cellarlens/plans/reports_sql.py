@@ -166,3 +166,71 @@ SELECT g.cohort, CAST(g.point AS INTEGER) AS point, g.x,
                  / (g.n * g.h * sqrt(2 * pi())) END AS density
 FROM g JOIN present v ON v.cohort = g.cohort
 GROUP BY g.cohort, g.point, g.x, g.n, g.h"""
+
+# Welch's test.  The two-sided p-value is 2 * G * I with
+# G = Gamma((df + 1) / 2) / (Gamma(df / 2) * sqrt(pi)) and I the integral of
+# cos(u)^(df - 1) from atan(|t| / sqrt(df)) to pi / 2 (the tail, so small p-values
+# keep their digits), by Simpson's rule on 20,000 steps.
+MARGIN_DIFFERENCE_TEST = f"""WITH {SUMMARY_CTES}, {_COHORTS},
+m AS (
+    SELECT count(ProfitMargin) FILTER (WHERE cohort = 'top') AS n_top,
+           count(ProfitMargin) FILTER (WHERE cohort = 'low') AS n_low,
+           avg(ProfitMargin) FILTER (WHERE cohort = 'top') AS mean_top,
+           avg(ProfitMargin) FILTER (WHERE cohort = 'low') AS mean_low,
+           var_samp(ProfitMargin) FILTER (WHERE cohort = 'top') AS v_top,
+           var_samp(ProfitMargin) FILTER (WHERE cohort = 'low') AS v_low
+    FROM cohorts
+), w AS (
+    SELECT *, v_top / n_top AS q_top, v_low / n_low AS q_low,
+           n_top >= 2 AND n_low >= 2 AND NOT (v_top = 0 AND v_low = 0) AS valid FROM m
+), t AS (
+    SELECT *, CASE WHEN valid THEN (mean_top - mean_low) / sqrt(q_top + q_low) END AS t_stat,
+           CASE WHEN valid THEN (q_top + q_low) * (q_top + q_low)
+                / (q_top * q_top / (n_top - 1) + q_low * q_low / (n_low - 1)) END AS df
+    FROM w
+), grid AS (
+    SELECT t.*, g.k, atan(abs(t_stat) / sqrt(df)) AS theta,
+           (pi() / 2 - atan(abs(t_stat) / sqrt(df))) / 20000 AS h
+    FROM t, range(0, 20001) g(k)
+), simpson AS (
+    SELECT n_top, n_low, mean_top, mean_low, t_stat, df,
+           sum(h / 3 * CASE WHEN k = 0 OR k = 20000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END
+               * pow(greatest(cos(theta + k * h), 0), df - 1)) AS integral
+    FROM grid GROUP BY n_top, n_low, mean_top, mean_low, t_stat, df
+)
+SELECT n_top, n_low, mean_top, mean_low, t_stat, df, p_value, p_value < 0.05 AS significant
+FROM (SELECT *, CASE WHEN t_stat IS NULL THEN NULL
+                     ELSE 2 * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi()) * integral END
+                    AS p_value
+      FROM simpson)"""
+
+# Confidence intervals.  The critical value t solves 2 * G * I(theta) = 1 - confidence
+# with I(theta) the integral of cos(u)^(df - 1) from theta to pi / 2 and
+# t = sqrt(df) * tan(theta); theta is found by 60 bisection steps, each integral by
+# Simpson's rule on 4,000 steps.
+MARGIN_INTERVALS = f"""WITH RECURSIVE {SUMMARY_CTES}, {_COHORTS},
+labels AS (SELECT 'top' AS cohort UNION ALL SELECT 'low'),
+stats AS (
+    SELECT l.cohort, count(c.ProfitMargin) AS n, avg(c.ProfitMargin) AS mean,
+           CASE WHEN count(c.ProfitMargin) >= 2 THEN stddev_samp(c.ProfitMargin) END AS stddev
+    FROM labels l LEFT JOIN cohorts c ON c.cohort = l.cohort GROUP BY l.cohort
+), bisect(cohort, df, lo, hi, step) AS (
+    SELECT cohort, CAST(n - 1 AS DOUBLE), CAST(0 AS DOUBLE), pi() / 2, 0 FROM stats WHERE n >= 2
+    UNION ALL
+    SELECT cohort, df, CASE WHEN tail > 0.05 THEN mid ELSE lo END,
+           CASE WHEN tail > 0.05 THEN hi ELSE mid END, step + 1
+    FROM (
+        SELECT b.*, (b.lo + b.hi) / 2 AS mid,
+               (SELECT 2 * exp(lgamma((b.df + 1) / 2) - lgamma(b.df / 2)) / sqrt(pi())
+                       * sum((pi() / 2 - (b.lo + b.hi) / 2) / 4000 / 3
+                             * CASE WHEN k = 0 OR k = 4000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END
+                             * pow(greatest(cos((b.lo + b.hi) / 2
+                                   + k * (pi() / 2 - (b.lo + b.hi) / 2) / 4000), 0), b.df - 1))
+                FROM range(0, 4001) g(k)) AS tail
+        FROM bisect b WHERE b.step < 60)
+), critical AS (
+    SELECT cohort, sqrt(df) * tan((lo + hi) / 2) AS t FROM bisect WHERE step = 60
+)
+SELECT s.cohort, s.n, s.mean, s.stddev,
+       s.mean - c.t * s.stddev / sqrt(s.n) AS lower, s.mean + c.t * s.stddev / sqrt(s.n) AS upper
+FROM stats s LEFT JOIN critical c ON c.cohort = s.cohort"""

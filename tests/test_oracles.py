@@ -29,6 +29,8 @@ CASES = {
                                    reports_sql.MARGIN_HISTOGRAM_BY_COHORT, 9),
     "margin_density_by_cohort": (q.margin_density_by_cohort,
                                  reports_sql.MARGIN_DENSITY_BY_COHORT, 7),
+    "margin_difference_test": (q.margin_difference_test, reports_sql.MARGIN_DIFFERENCE_TEST, 7),
+    "margin_intervals": (q.margin_intervals, reports_sql.MARGIN_INTERVALS, 7),
     "summary_describe": (q.summary_describe, profiling_sql.SUMMARY_DESCRIBE, 9),
     "summary_histograms": (q.summary_histograms, profiling_sql.SUMMARY_HISTOGRAMS, 9),
     "density_curves": (q.density_curves, profiling_sql.DENSITY_CURVES, 7),
