@@ -6,6 +6,7 @@ import pytest
 
 from cellarlens import queries as q
 from cellarlens.plans import audits_sql, exploration_sql, profiling_sql, reports_sql, summary_sql
+from cellarlens.sources import csv_lines_sql
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -47,6 +48,7 @@ CASES = {
     "vendor_trace": (q.vendor_trace, audits_sql.VENDOR_TRACE, 9),
     "vendor_price_breakdown": (q.vendor_price_breakdown, audits_sql.VENDOR_PRICE_BREAKDOWN, 9),
     "key_violations": (q.key_violations, audits_sql.KEY_VIOLATIONS, 9),
+    "csv_feed_load": (q.csv_feed_load, csv_lines_sql.TYPED_PURCHASE_ROWS, 9),
     "csv_file_row_counts": (q.csv_file_row_counts, audits_sql.CSV_FILE_ROW_COUNTS, 9),
     "three_way_join_totals": (q.three_way_join_totals, exploration_sql.THREE_WAY_JOIN_TOTALS, 9),
     "summary_listed_only": (q.summary_listed_only, exploration_sql.SUMMARY_LISTED_ONLY, 9),
