@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the exploratory summaries, used by tests.
+"""DuckDB SQL stating the expected result of the exploratory summaries, used by tests.
 
 The three-way total is written here as the literal fan-out join, the brute force
 that the Spark plan reproduces from per-key aggregates.

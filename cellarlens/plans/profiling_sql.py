@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the summary profiles, used by tests."""
+"""DuckDB SQL stating the expected result of the summary profiles, used by tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the business questions, used by tests."""
+"""DuckDB SQL stating the expected result of the business questions, used by tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the summary, used by tests to check the Spark plans.
+"""DuckDB SQL stating the expected result of the summary, used by tests to check the Spark plans.
 
 Views named after the input tables must exist (purchases, purchase_prices,
 store_sales, vendor_invoice).

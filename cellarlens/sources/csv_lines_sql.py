@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the CSV line loader, over a view ``inbound_csv``.
+"""DuckDB SQL stating the expected result of the CSV line loader, over a view ``inbound_csv``.
 
 Fields are split by matching a comma plus one field on the line with a comma put in
 front, so every match is non-empty; quoted fields lose their quotes and doubled

@@ -1,4 +1,4 @@
-"""A small hand-made set of input tables whose summary is worked out by hand.
+"""A small set of input tables, made up for the tests, whose summary is worked out by hand.
 
 Brand 10: padded names and multi-line sums; 11: never sold; 20: two purchase
 prices, so its sales count on both rows; 21: free goods, dropped; 30: a loss with

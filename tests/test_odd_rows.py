@@ -1,4 +1,7 @@
-"""Odd rows on purpose: NULL keys and names, ties, repeats and all-NULL groups."""
+"""Odd rows on purpose: NULL keys and names, ties, repeats and all-NULL groups.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on the sf0.01 and odd tables."""
+"""Each query against DuckDB SQL stating its expected result, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, dataset, sf01, odd):
+def test_query_matches_expected_sql(spark, name, dataset, sf01, odd):
     build, sql, digits = CASES[name]
     base = sf01 if dataset == "sf0.01" else odd
     assert_same_rows(build(spark, base), sql, base, digits)

@@ -19,6 +19,7 @@ def write(folder, name, text):
 
 
 def test_read_csv_quotes_and_null_tokens(spark, scratch_dir):
+    # Made-up CSV for the test: a quoted field with commas and doubled quotes, a NULL token.
     write(scratch_dir, "a.csv", 'name,qty\n"x ""y"", z",NA\nplain, 3 \n')
     schema = T.StructType([T.StructField("qty", T.LongType()), T.StructField("name", T.StringType())])
     rows = read_csv(spark, f"{scratch_dir}/a.csv", schema).collect()
@@ -26,6 +27,7 @@ def test_read_csv_quotes_and_null_tokens(spark, scratch_dir):
 
 
 def test_csv_file_counts_include_empty_files(spark, scratch_dir):
+    # Made-up files for the test: data with a blank line, a header only, a non-CSV file.
     write(scratch_dir, "two.csv", "a,b\n1,2\n\n3,4\n")
     write(scratch_dir, "header.csv", "a,b\n")
     write(scratch_dir, "ignored.txt", "a\n1\n")
@@ -34,6 +36,7 @@ def test_csv_file_counts_include_empty_files(spark, scratch_dir):
 
 
 def test_manifest_ingest_counts_rows(spark, scratch_dir):
+    # A made-up two-row price list for the test.
     write(f"{scratch_dir}/in", "p.csv", "Brand,Price\n1,2.50\n2,N/A\n")
     loaded = manifest_ingest(spark, {"purchase_prices": f"{scratch_dir}/in/p.csv"},
                              f"{scratch_dir}/out")
