@@ -9,6 +9,7 @@ recomputes from the stored table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,20 +52,27 @@ REPORTS: dict[str, ReportFn] = {
 }
 
 
-def run_analysis_report(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def run_analysis_report(tables: dict[str, DataFrame], out_dir: str,
+                        parallel_reports: int = 4) -> DataFrame:
     """Store the summary under ``out_dir`` and write every report next to it.
 
-    Returns an index with one row per report: its name, row count and location.
-    Any failing report fails the run.
+    The reports are independent, so up to ``parallel_reports`` of them run as
+    concurrent Spark jobs and share the cluster.  Returns an index with one row per
+    report: its name, row count and location.  Any failing report fails the run.
     """
     spark = tables["purchases"].sparkSession
     summary_path = f"{out_dir}/vendor_sales_summary"
     run = store_vendor_sales_summary(tables, summary_path)
     stored = spark.read.parquet(summary_path)
-    index = [("vendor_sales_summary", run.rows, summary_path)]
-    for name, build in REPORTS.items():
+
+    def write(item: tuple[str, ReportFn]) -> tuple[str, int, str]:
+        name, build = item
         path = f"{out_dir}/{name}"
         build(stored, tables["vendor_invoice"]).write.mode("overwrite").parquet(path)
-        index.append((name, spark.read.parquet(path).count(), path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        written = list(pool.map(write, REPORTS.items()))
+    index = [("vendor_sales_summary", run.rows, summary_path), *written]
     return spark.createDataFrame(index, "report string, rows bigint, location string") \
         .withColumn("rows", F.col("rows").cast("bigint"))
