@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from decimal import Decimal as D
 
+import pytest
+
 from pyspark.sql import types as T
 
 from cellarlens.sources.catalog import catalog_row_counts, fill_all, numeric_columns, store_table
@@ -66,3 +68,11 @@ def test_catalog_helpers(spark):
     assert numeric_columns(df).columns == ["id", "x"]
     filled = fill_all(df, 1).orderBy("id").collect()
     assert (filled[0].x, filled[1].s) == (1.0, "1")
+
+
+def test_unreadable_file_fails_the_load(spark, scratch_dir):
+    # A made-up file whose header names no purchase column at all.
+    write(f"{scratch_dir}/landing", "junk.csv", "foo,bar\n1,2\n")
+    lines = read_landed_lines(spark, f"{scratch_dir}/landing")
+    with pytest.raises(Exception, match="no known column"):
+        load_purchase_lines(lines, f"{scratch_dir}/t", f"{scratch_dir}/q")
