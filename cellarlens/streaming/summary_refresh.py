@@ -2,12 +2,16 @@
 
 The three fact streams are unioned into one stream of (kind, keys, amounts).  Each
 micro-batch is reduced to unrounded partial sums at the summary's three grains and
-merged into the running sums of the previous batch, and the merged sums are stored
-as version N.  Sums of exact decimals merge exactly, so the summary rebuilt from
-them (rounded, joined to the static price list and cleaned) equals a full rebuild
-over all rows so far, whatever the batch split.  A replayed batch N re-reads
-version N - 1 and rewrites version N, so it replaces rather than adds; late rows
-simply add to their group's sums.
+merged into the running sums after the previous batch.  Sums of exact decimals
+merge exactly, so the summary rebuilt from them (rounded, joined to the static
+price list and cleaned) equals a full rebuild over all rows so far, whatever the
+batch split; late rows simply add to their group's sums.
+
+The running sums live in two slots: batch N reads slot (N - 1) mod 2 and writes
+slot N mod 2.  A replayed batch N therefore re-reads the intact sums of batch N - 1
+and replaces its own output instead of adding to it, and storage stays at two
+copies however long the stream runs.  Each slot records the batch that wrote it,
+and a batch that finds any other predecessor fails instead of merging wrong sums.
 """
 
 from __future__ import annotations
@@ -78,21 +82,33 @@ def summary_from_sums(sums: DataFrame, purchase_prices: DataFrame) -> DataFrame:
     return summary_clean(summary_from_totals(bought, list_prices(purchase_prices), sold, freight))
 
 
-def _read_version(spark: SparkSession, state: str, version: int) -> DataFrame | None:
+def _slot(state: str, batch_id: int) -> str:
+    return f"{state}/slot={batch_id % 2}"
+
+
+def _previous_sums(spark: SparkSession, state: str, batch_id: int) -> DataFrame | None:
+    """The running sums written by batch ``batch_id - 1`` (None before the first)."""
+    if batch_id == 0:
+        return None
     try:
-        return spark.read.parquet(f"{state}/version={version}")
+        stored = spark.read.parquet(_slot(state, batch_id - 1))
     except AnalysisException:
-        return None
+        stored = None
+    if stored is None:
+        raise RuntimeError(f"running sums of batch {batch_id - 1} are missing")
+    checked = F.when(F.col("_batch") == batch_id - 1, F.lit(True)).otherwise(
+        F.raise_error(F.lit(f"running sums do not come from batch {batch_id - 1}")))
+    return stored.where(checked).drop("_batch")
 
 
 def refresh_batch(facts: DataFrame, batch_id: int, purchase_prices: DataFrame,
                   state: str, summary: str) -> None:
     """Fold one micro-batch into the running sums and rewrite the summary."""
     spark = facts.sparkSession
-    previous = _read_version(spark, state, batch_id - 1) if batch_id > 0 else None
-    merged = merge_sums(previous, partial_sums(facts))
-    merged.write.mode("overwrite").parquet(f"{state}/version={batch_id}")
-    current = spark.read.parquet(f"{state}/version={batch_id}")
+    merged = merge_sums(_previous_sums(spark, state, batch_id), partial_sums(facts))
+    merged.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite") \
+        .parquet(_slot(state, batch_id))
+    current = spark.read.parquet(_slot(state, batch_id)).drop("_batch")
     summary_from_sums(current, purchase_prices).write.mode("overwrite").parquet(summary)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellarlens.plans.summary import summary_from_tables
@@ -119,3 +120,11 @@ def test_invoice_upsert_keeps_latest_and_ignores_replays(spark, scratch_dir):
     got = {(r.VendorNumber, r.PONumber): r.Freight
            for r in read_current_invoices(spark, table).collect()}
     assert got == {(1, 7): D("1.5000"), (2, 8): D("2.0000")}
+
+
+def test_summary_refresh_rejects_a_gap_in_batches(spark, scratch_dir):
+    tables = fixture_tables(spark)
+    facts = fact_stream(tables["purchases"], tables["store_sales"], tables["vendor_invoice"])
+    refresh_batch(facts, 0, tables["purchase_prices"], f"{scratch_dir}/s", f"{scratch_dir}/out")
+    with pytest.raises(Exception, match="batch 2"):
+        refresh_batch(facts, 3, tables["purchase_prices"], f"{scratch_dir}/s", f"{scratch_dir}/out")
