@@ -44,3 +44,29 @@ def test_histogram_counts_add_to_non_null_count(spark, xs, bins):
     rows = profile.histogram(long, ["g"], bins).collect()
     assert len(rows) == bins
     assert sum(r.rows for r in rows) == len(xs)
+
+
+def test_summary_survives_repartitioning(spark, sf01):
+    from cellarlens.plans.summary import summary_from_tables
+    from cellarlens.sources.tables import load_tables
+    from tests.oracle import normalise
+
+    tables = load_tables(spark, sf01)
+    shuffled = {name: df.repartition(13) for name, df in tables.items()}
+    assert normalise(summary_from_tables(shuffled).toPandas()) == \
+        normalise(summary_from_tables(tables).toPandas())
+
+
+def test_purchased_dollars_are_conserved_with_unique_listings(spark, sf01):
+    from cellarlens.plans.summary import priced_purchases, summary_from_tables
+    from cellarlens.sources.tables import load_tables
+
+    tables = load_tables(spark, sf01)
+    listed_once = tables["purchase_prices"].groupBy("Brand").count().where("count = 1")
+    tables["purchase_prices"] = tables["purchase_prices"].join(listed_once.select("Brand"), "Brand")
+    summary = summary_from_tables(tables)
+    total = summary.agg(F.sum("TotalPurchasedDollars"), F.count(F.lit(1))).collect()[0]
+    lines = priced_purchases(tables["purchases"]).agg(F.sum("Dollars")).collect()[0][0]
+    # Each group's sum is rounded to cents once, so the totals differ by at most half a
+    # cent per group.
+    assert abs(float(total[0]) - float(lines)) <= 0.005 * total[1]
