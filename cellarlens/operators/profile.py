@@ -95,6 +95,8 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
     Bandwidth h = s * n^(-1/5) (Scott's rule).  Each value adds its kernel at every
     grid point in the map stage and the partial sums are combined before the
     shuffle, so only (group, point) sums move.  Density is NULL when n < 2 or h = 0.
+    The work is ``points`` times the input, so callers should hand in rows spread
+    over the cluster (see ``spread``).
     """
     by = list(by)
     present = long.where(F.col(value).isNotNull())
@@ -108,7 +110,7 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
         return F.col("_min") + i.cast("double") * step
 
     usable = (F.col("_n") >= 2) & (F.col("_h") > 0)
-    kernel = attach_stats(spread(present), stats, by, few_groups=True).where(usable).select(
+    kernel = attach_stats(present, stats, by, few_groups=True).where(usable).select(
         *by, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"),
         F.col(value), F.col("_h"), F.col("_min"), F.col("_max"))
     z = (grid_x(F.col("point")) - F.col(value)) / F.col("_h")

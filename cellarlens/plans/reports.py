@@ -16,7 +16,7 @@ from cellarlens.functions.labels import compact_amount
 from cellarlens.functions.numeric import safe_ratio
 from cellarlens.operators.attach import attach_stats
 from cellarlens.operators.inference import mean_confidence_interval, welch_t_test
-from cellarlens.operators.profile import box_stats, density_curve, histogram
+from cellarlens.operators.profile import box_stats, density_curve, histogram, spread
 from cellarlens.operators.quantiles import column_quantiles, quantile_buckets, quantile_row
 from cellarlens.operators.ranking import largest, running_total, share_of_total, smallest
 from cellarlens.plans.summary import profitable_rows
@@ -188,7 +188,7 @@ def margin_histogram_by_cohort(rows: DataFrame, bins: int = 30) -> DataFrame:
 def margin_density_by_cohort(rows: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of profit margin within the top and low sales cohorts."""
     margins = materialize(sales_cohorts(rows).select("cohort", F.col("ProfitMargin").alias("value")))
-    return density_curve(margins, ["cohort"], points)
+    return density_curve(spread(margins), ["cohort"], points)
 
 
 def dashboard_totals(summary: DataFrame, vendor_invoice: DataFrame) -> DataFrame:
