@@ -31,7 +31,11 @@ def ingest_batch(files: DataFrame, batch_id: int, table: str, quarantine: str) -
 def start_purchase_ingest(spark: SparkSession, landing: str, table: str, quarantine: str,
                           checkpoint: str, available_now: bool = False,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops when caught up."""
+    """Start the ingest stream; with ``available_now`` it stops when caught up.
+
+    ``table``, ``quarantine`` and ``checkpoint`` belong together: output folders are
+    named by batch id, and a new checkpoint starts the ids again from 0.
+    """
     files = landed_files_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     writer = (files.writeStream.queryName("purchase_ingest")
               .option("checkpointLocation", checkpoint)

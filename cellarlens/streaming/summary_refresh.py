@@ -116,7 +116,11 @@ def start_summary_refresh(purchases: DataFrame, store_sales: DataFrame,
                           vendor_invoice: DataFrame, purchase_prices: DataFrame,
                           state: str, summary: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
-    """Start the refresh over three fact streams and a static price list."""
+    """Start the refresh over three fact streams and a static price list.
+
+    ``state`` and ``checkpoint`` belong together: the running-sum slots are chosen by
+    batch id, and a new checkpoint starts the ids again from 0.
+    """
     facts = fact_stream(purchases, store_sales, vendor_invoice)
     writer = (facts.writeStream.queryName("summary_refresh")
               .option("checkpointLocation", checkpoint)
