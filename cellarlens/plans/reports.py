@@ -9,7 +9,7 @@ the rows as scalar subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlens.functions.labels import compact_amount
@@ -19,7 +19,6 @@ from cellarlens.operators.inference import mean_confidence_interval, welch_t_tes
 from cellarlens.operators.profile import box_stats, density_curve, histogram, spread
 from cellarlens.operators.quantiles import column_quantiles, quantile_buckets, quantile_row
 from cellarlens.operators.ranking import largest, running_total, share_of_total, smallest
-from cellarlens.plans.summary import profitable_rows
 from cellarlens.schemas import WIDE_CENTS, WIDE_MONEY
 from cellarlens.session import materialize
 
@@ -138,7 +137,7 @@ def slow_moving_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
         "VendorName", "StockTurnOver", F.col("rank").cast("int").alias("rank"))
 
 
-def unsold_value():
+def unsold_value() -> Column:
     """Purchase money in stock bought but not sold; oversold rows are negative."""
     bought = F.col("TotalPurchasedQuantity").cast("double")
     sold = F.col("TotalSalesQuantity").cast("double")
@@ -202,7 +201,3 @@ def dashboard_totals(summary: DataFrame, vendor_invoice: DataFrame) -> DataFrame
         "total_purchases", "total_sales", "gross_profit",
         safe_ratio("gross_profit", "total_sales").alias("margin"), "total_freight")
 
-
-def report_rows(summary: DataFrame) -> DataFrame:
-    """The rows every business question starts from."""
-    return profitable_rows(summary)
