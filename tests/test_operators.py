@@ -27,13 +27,15 @@ def test_quartiles_interpolate(spark):
     assert got == [1.75, 2.5, 4.75]
 
 
-def test_exact_quantiles_match_numpy_on_skewed_groups(spark):
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_exact_quantiles_match_numpy_on_skewed_groups(spark, few_groups):
     rng = np.random.default_rng(7)
     xs = np.concatenate([rng.lognormal(size=3000), np.full(2500, 3.0), rng.integers(0, 9, 1500)])
     groups = rng.integers(0, 4, len(xs))
     df = spark.createDataFrame([(int(g), float(x)) for g, x in zip(groups, xs)], "g int, x double")
     probs = [0.0, 0.15, 0.25, 0.5, 0.75, 0.85, 1.0]
-    got = exact_quantiles(df.repartition(7), "x", probs, by=["g"], accuracy=100).collect()
+    got = exact_quantiles(df.repartition(7), "x", probs, by=["g"], accuracy=100,
+                          few_groups=few_groups).collect()
     for r in got:
         assert r.value == pytest.approx(float(np.quantile(xs[groups == r.g], r.p)), rel=1e-12)
 
