@@ -72,12 +72,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cellarlens/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used for a table that many later passes read (such as the summary under the
-    quantile and profile passes): they read the stored rows instead of re-running
-    the joins and aggregates, and a lost executor recomputes from the stored copy.
+def materialize(df, name: str = "stored"):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used for a table that several later passes read (such as the summary under the
+    quantile and profile passes): they scan the stored rows instead of re-running
+    the joins and aggregates, the scans prune columns and take pushed-down filters,
+    adaptive execution sees the real size, and a lost executor recomputes from the
+    stored copy.  Each call writes a new folder; the shared folder's retention
+    policy removes old ones.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
