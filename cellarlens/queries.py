@@ -18,13 +18,15 @@ from cellarlens.sources import csv_lines
 from cellarlens.sources.tables import load_all_inputs, load_tables, read_table
 
 
-def _summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The summary, computed once per query and read back by every later pass."""
-    return materialize(summary_from_tables(load_tables(spark, base_dir)))
+def _summary(spark: SparkSession, base_dir: str, passes: int = 2) -> DataFrame:
+    """The summary.  Queries that read it in several passes get it stored once and
+    read back; a single-pass query reads it straight from the plan."""
+    summary = summary_from_tables(load_tables(spark, base_dir))
+    return materialize(summary) if passes > 1 else summary
 
 
-def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profitable_rows(_summary(spark, base_dir))
+def _rows(spark: SparkSession, base_dir: str, passes: int = 2) -> DataFrame:
+    return profitable_rows(_summary(spark, base_dir, passes))
 
 
 # Loading and storing
@@ -132,7 +134,7 @@ def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.top_value_counts(_summary(spark, base_dir))
+    return profiling.top_value_counts(_summary(spark, base_dir, passes=1))
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sign_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.sign_audit(_summary(spark, base_dir))
+    return profiling.sign_audit(_summary(spark, base_dir, passes=1))
 
 
 # Business questions
@@ -150,19 +152,19 @@ def promotion_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def brand_performance_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.brand_performance(_rows(spark, base_dir))
+    return reports.brand_performance(_rows(spark, base_dir, passes=1))
 
 
 def top_vendors_by_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_vendors_by_sales(_rows(spark, base_dir))
+    return reports.top_vendors_by_sales(_rows(spark, base_dir, passes=1))
 
 
 def top_brands_by_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_brands_by_sales(_rows(spark, base_dir))
+    return reports.top_brands_by_sales(_rows(spark, base_dir, passes=1))
 
 
 def top_vendors_by_profit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_vendors_by_profit(_rows(spark, base_dir))
+    return reports.top_vendors_by_profit(_rows(spark, base_dir, passes=1))
 
 
 def vendor_contribution_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,15 +188,15 @@ def unit_price_box_by_order_size(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def slow_moving_vendors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.slow_moving_vendors(_rows(spark, base_dir))
+    return reports.slow_moving_vendors(_rows(spark, base_dir, passes=1))
 
 
 def unsold_capital_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.unsold_capital_by_vendor(_rows(spark, base_dir))
+    return reports.unsold_capital_by_vendor(_rows(spark, base_dir, passes=1))
 
 
 def unsold_capital_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.unsold_capital_total(_rows(spark, base_dir))
+    return reports.unsold_capital_total(_rows(spark, base_dir, passes=1))
 
 
 def margin_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
