@@ -165,3 +165,24 @@ def test_cast_volume_strict_and_lenient(spark):
     assert [r[0] for r in df.select(cast_volume("v", lenient=True)).collect()] == [750.0, None]
     with pytest.raises(Exception):
         df.select(cast_volume("v")).collect()
+
+
+def test_describe_all_null_group_keeps_its_row(spark):
+    long = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, value double")
+    got = {r.g: r for r in profile.describe(long, ["g"]).collect()}
+    assert got["b"].n == 0 and got["b"].mean is None and got["b"].q50 is None
+    assert got["a"].q50 == 2.0 and got["a"].stddev == pytest.approx(math.sqrt(2))
+
+
+def test_density_of_one_value_is_null_on_its_grid(spark):
+    long = spark.createDataFrame([("a", 5.0)], "g string, value double")
+    rows = profile.density_curve(long, ["g"], points=4).collect()
+    assert len(rows) == 4 and all(r.density is None and r.x == 5.0 for r in rows)
+
+
+def test_columns_that_never_pair_still_get_a_row(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (None, 3.0), (None, 4.0)],
+                               "a double, b double")
+    got = {(r.x, r.y): r.r for r in profile.correlation_matrix(df, ["a", "b"]).collect()}
+    assert set(got) == {("a", "a"), ("a", "b"), ("b", "a"), ("b", "b")}
+    assert got[("a", "b")] is None and got[("a", "a")] == 1.0
