@@ -78,9 +78,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         F.coalesce(F.sum(F.when(F.col("_x") < F.col("_t")[i]["lo"], F.col("_c"))), F.lit(0))
         for i in range(len(probs))]).alias("_below"))
 
-    in_bracket = F.filter("_t", lambda t: (F.col("_x") >= t["lo"]) & (F.col("_x") <= t["hi"]))
     bracket = (with_targets
-               .select(*by, "_x", "_c", F.explode(in_bracket).alias("_tt"))
+               .select(*by, "_x", "_c", F.explode("_t").alias("_tt"))
+               .where((F.col("_x") >= F.col("_tt.lo")) & (F.col("_x") <= F.col("_tt.hi")))
                .select(*by, "_x", "_c", F.col("_tt.i").alias("_i"), F.col("_tt.p").alias("p"),
                        F.col("_tt.k0").alias("_k0"), F.col("_tt.k1").alias("_k1"),
                        F.col("_tt.frac").alias("_frac")))
