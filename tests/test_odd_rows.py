@@ -78,3 +78,17 @@ def test_all_null_measures_give_null_sums(spark):
     assert (row.Brand, row.Quantity, row.Dollars) == (None, None, None)
     empty = audits.vendor_price_breakdown(purchases, vendor=2).collect()
     assert empty == []
+
+
+def test_sales_without_purchases_finds_unbought_and_free_products(spark):
+    t = tables(spark,
+               purchases=[(1, "A", 10, "Gin", D("5.00"), 2, D("10.00")),
+                          (2, "B", 21, "Sample", D("0.00"), 3, D("0.00"))],
+               sales=[(1, 10, 1, D("8.00"), D("8.00"), D("0.10")),
+                      (2, 21, 2, D("4.00"), D("2.00"), D("0.10")),
+                      (2, 21, 1, None, D("2.00"), D("0.10")),
+                      (4, 40, 1, D("9.00"), D("9.00"), D("0.10")),
+                      (None, 40, 1, D("9.00"), D("9.00"), D("0.10"))])
+    got = {(r.VendorNo, r.Brand): (r.lines, r.SalesQuantity, r.SalesDollars)
+           for r in audits.sales_without_purchases(t["purchases"], t["store_sales"]).collect()}
+    assert got == {(2, 21): (2, 3, D("4.0000")), (4, 40): (1, 1, D("9.0000"))}
