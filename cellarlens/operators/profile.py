@@ -158,10 +158,12 @@ def top_value_counts(long_text: DataFrame, by: Sequence[str], k: int = 10,
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson r for every ordered pair of columns, over rows where both are present.
 
-    Each row emits its present (x, y) pairs; co-moments are summed per pair with a
+    Each row emits all its (x, y) pairs; co-moments are summed per pair with a
     map-side partial aggregate, so only one small row per pair and partition moves.
-    r is NULL when fewer than two rows pair up or a column is constant over them
-    (no error, unlike ``corr`` under ANSI mode).
+    The ``regr_*`` aggregates skip rows where either value is NULL, so every pair
+    gets a row even when its columns never co-occur.  r is NULL when fewer than two
+    rows pair up or a column is constant over them (no error, unlike ``corr`` under
+    ANSI mode).
     """
     by = list(by)
     cols = list(columns)
@@ -170,10 +172,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"),
                  F.col(cols[j]).alias("y"))
         for i in range(len(cols)) for j in range(i, len(cols))])
-    exploded = (spread(typed).select(*by, F.explode(pairs).alias("_p")).select(*by, "_p.*")
-                .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    exploded = spread(typed).select(*by, F.explode(pairs).alias("_p")).select(*by, "_p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
     moments = exploded.groupBy(*by, "i", "j").agg(
-        F.count(F.lit(1)).alias("_n"), F.var_samp("x").alias("_vx"),
+        F.count(F.when(both, F.lit(1))).alias("_n"), F.var_samp(F.when(both, F.col("x"))).alias("_vx"),
         F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"),
         F.regr_syy("y", "x").alias("_syy"))
     r = F.when(F.col("i") == F.col("j"),
@@ -186,14 +188,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
                                                                 r.alias("r")))) \
         .otherwise(F.array(F.struct(x_name.alias("x"), y_name.alias("y"), r.alias("r")),
                            F.struct(y_name.alias("x"), x_name.alias("y"), r.alias("r"))))
-    found = moments.select(*by, F.explode(cells).alias("_c")).select(*by, "_c.*")
-    # Pairs that never co-occur still get a row, with r NULL.
-    groups = typed.select(*by).distinct() if by else None
-    grid = F.explode(F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"))
-                               for a in cols for b in cols])).alias("_g")
-    every = (groups.select(*by, grid) if by else df.sparkSession.range(1).select(grid)) \
-        .select(*by, "_g.*")
-    return every.join(found, [*by, "x", "y"], "left").select(*by, "x", "y", "r")
+    return moments.select(*by, F.explode(cells).alias("_c")).select(*by, "_c.*")
 
 
 def sign_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
