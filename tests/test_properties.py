@@ -70,3 +70,21 @@ def test_purchased_dollars_are_conserved_with_unique_listings(spark, sf01):
     # Each group's sum is rounded to cents once, so the totals differ by at most half a
     # cent per group.
     assert abs(float(total[0]) - float(lines)) <= 0.005 * total[1]
+
+
+def test_describe_matches_pandas(spark, sf01):
+    from cellarlens.plans.profiling import summary_describe
+    from cellarlens.plans.summary import summary_from_tables
+    from cellarlens.schemas import NUMERIC_SUMMARY_COLUMNS
+    from cellarlens.sources.tables import load_tables
+
+    summary = summary_from_tables(load_tables(spark, sf01))
+    frame = summary.toPandas()[list(NUMERIC_SUMMARY_COLUMNS)].astype(float)
+    want = frame.describe()
+    got = {r.column_name: r for r in summary_describe(summary).where("subset = 'all'").collect()}
+    for column in NUMERIC_SUMMARY_COLUMNS:
+        row, ref = got[column], want[column]
+        assert row.n == int(ref["count"])
+        for ours, theirs in [("mean", "mean"), ("stddev", "std"), ("min", "min"), ("q25", "25%"),
+                             ("q50", "50%"), ("q75", "75%"), ("max", "max")]:
+            assert np.isclose(getattr(row, ours), ref[theirs], rtol=1e-9, atol=1e-9), (column, ours)
