@@ -42,7 +42,8 @@ def csv_feed_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed purchase CSV lines into a typed table; bad lines set aside."""
     out = run_dir(spark, "csv_feed_load")
     report = csv_lines.load_purchase_lines(read_table(spark, base_dir, "inbound_csv"),
-                                           f"{out}/purchases", f"{out}/quarantine")
+                                           f"{out}/purchases", f"{out}/quarantine",
+                                           f"{out}/load_report")
     return spark.read.parquet(report.table)
 
 

@@ -156,11 +156,13 @@ class LoadReport:
     per_file: DataFrame
 
 
-def load_purchase_lines(lines: DataFrame, table: str, quarantine: str) -> LoadReport:
+def load_purchase_lines(lines: DataFrame, table: str, quarantine: str,
+                        report: str | None = None) -> LoadReport:
     """Replace the typed purchases table and the quarantine with this load's lines.
 
-    The parse is cached for the two writes and released afterwards.  The returned
-    per-file report (rows loaded and set aside) reads the written tables.
+    The parse is cached for the two writes and released afterwards.  The per-file
+    report (data rows, rows loaded, lines set aside) reads the written tables and is
+    also stored at ``report`` when given.
     """
     parsed = parse_purchase_lines(lines).persist()
     try:
@@ -178,6 +180,9 @@ def load_purchase_lines(lines: DataFrame, table: str, quarantine: str) -> LoadRe
                 .select("file_name", "rows",
                         F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
                         F.coalesce("lines_quarantined", F.lit(0)).alias("lines_quarantined")))
+    if report:
+        per_file.write.mode("overwrite").parquet(report)
+        per_file = spark.read.parquet(report)
     return LoadReport(table=table, quarantine=quarantine, per_file=per_file)
 
 

@@ -53,8 +53,9 @@ def test_landed_lines_load_with_report(spark, scratch_dir):
           "VendorNumber,Brand,PurchasePrice,Quantity,PurchaseDate\n"
           "1,10,5.00,2,2024-01-02\n1,10,5.00,2,31/12/2024\n\n")
     report = load_purchase_lines(read_landed_lines(spark, f"{scratch_dir}/landing"),
-                                 f"{scratch_dir}/purchases", f"{scratch_dir}/quarantine")
-    per_file = report.per_file.collect()[0]
+                                 f"{scratch_dir}/purchases", f"{scratch_dir}/quarantine",
+                                 f"{scratch_dir}/report")
+    per_file = spark.read.parquet(f"{scratch_dir}/report").collect()[0]
     assert (per_file.rows, per_file.rows_loaded, per_file.lines_quarantined) == (2, 1, 1)
     good = spark.read.parquet(report.table).collect()[0]
     assert good.PurchasePrice == D("5.0000") and good.line_no == 2
