@@ -1,14 +1,14 @@
 """Session settings and shared storage locations.
 
 Jobs that store tables or cut lineage write under the folder the cluster names in
-``spark.checkpoint.dir``.  A folder is only created here when that setting is
-absent (as in a local test session).
+``spark.checkpoint.dir``.  Where that setting is absent, a folder under the warehouse
+takes its place.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -50,8 +50,10 @@ def build_session(app_name: str = "cellarlens", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only when
-    neither is set is a fresh local folder made and registered.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Where
+    neither is set, a folder under ``spark.sql.warehouse.dir`` is used and registered,
+    unless that lies on a local disk of a cluster: executors would each write to their
+    own disk and later reads would miss rows, so this raises ``ValueError``.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -61,9 +63,20 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="cellarlens-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    folder = warehouse_folder(spark.conf.get("spark.sql.warehouse.dir"),
+                              spark.sparkContext.master)
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def warehouse_folder(warehouse: str, master: str) -> str:
+    """The intermediate-data folder of a warehouse that every executor of ``master`` sees."""
+    on_one_machine = master.split("[")[0] == "local"
+    if not on_one_machine and urlparse(warehouse).scheme in ("", "file"):
+        raise ValueError(
+            f"spark.checkpoint.dir is not set and the warehouse {warehouse} is a local path: "
+            "name a folder that all executors share in spark.checkpoint.dir")
+    return f"{warehouse.rstrip('/')}/_intermediate"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
