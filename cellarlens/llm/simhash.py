@@ -124,3 +124,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", words_per_shingle:
     roots = smallest.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = smallest.join(roots, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def deduplicate(docs: DataFrame, id_col: str = "doc_id", words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Of rows that repeat an id, one stays.  Only the ids that go are joined with the
+    documents; as they are stored first, Spark knows whether they are few enough to be
+    broadcast and texts needn't be shuffled.
+    """
+    found = near_duplicates(docs, id_col, words_per_shingle, max_bits)
+    counted = materialize(found.groupBy(id_col, "component_id").agg(F.count("*").alias("n"))
+                          .where((F.col("n") > 1) | (F.col(id_col) != F.col("component_id"))), "decisions")
+    repeated = counted.where(F.col(id_col) == F.col("component_id")).select(id_col)
+    once = docs.join(counted.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(docs.join(repeated.distinct(), id_col, "left_semi").dropDuplicates([id_col])
+                            .select(docs.columns))
