@@ -6,7 +6,10 @@ import re
 from array import array
 from collections.abc import Iterator
 
-from tokenizers import Tokenizer, pre_tokenizers
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from cellarlens.llm.word_memo import WordMemo
 
@@ -14,44 +17,69 @@ from cellarlens.llm.word_memo import WordMemo
 _OTHER_CHARACTER = re.compile("[^\t\n\r\x20-\x7e¡-±´-¸º»¿-ÿ]")
 # The tokenizer's own split pattern: contractions, runs of letters, single digits, runs of the rest
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-_BLOCK = 1 << 21  # characters whose pieces are held at once
+_BLOCK = 1 << 22  # characters taken apart at once
 
 
-def _ids(encoding) -> bytes:
-    return array("I", encoding.ids).tobytes()
+def _byte_letters() -> list[str]:
+    """The character that byte-level BPE writes for each byte: itself where it prints, else the next from 256 on."""
+    printing = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in printing else next(others)) for byte in range(256)]
 
 
 class WordTokenizer:
-    """Encodes texts piece by piece, remembering the ids of pieces it has seen.
+    """Encodes texts word by word, remembering the ids of words it has seen.
 
     For byte-level BPE tokenizers that lower-case, drop white space and encode each word,
-    digit and run of punctuation by itself.  Texts in Latin script take this path; texts
-    with other characters or with a special token's name go to the tokenizer whole.
+    digit and run of punctuation by itself.  Texts in Latin script take this path: Arrow
+    splits a block of them and finds its distinct words, each distinct word is encoded
+    once, and the texts' ids are gathered from those.  Texts with other characters or with
+    a special token's name go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.pieces = Tokenizer(self.tokenizer.model)  # for pieces that are split and lower-cased
-        self.pieces.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known = WordMemo(lambda piece: _ids(self.pieces.encode(piece, add_special_tokens=False)), limit=250_000)
+        self.words = WordMemo(self._word, limit=200_000)
+
+    def _word(self, word: str) -> bytes:
+        if not word.isalpha():
+            pieces = _PIECES.findall(word)
+            if len(pieces) > 1:
+                return b"".join(map(self.words.__getitem__, pieces))
+        return self._piece(word)
+
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = "".join(self.letters[byte] for byte in piece.encode())
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
 
     def whole(self, text: str) -> bytes:
-        return _ids(self.tokenizer.encode(text, add_special_tokens=False))
-
-    def _split(self, text: str) -> list[str] | None:
-        if _OTHER_CHARACTER.search(text) or any(name in text for name in self.special):
-            return None
-        return _PIECES.findall(text.lower())
-
-    def _block(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(text) for text in texts]
-        new = [piece for piece in set().union(*filter(None, split))
-               if piece not in self.known and piece not in self.known.old and len(piece) <= self.known.longest]
-        for piece, encoding in zip(new, self.pieces.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known.keep(piece, _ids(encoding))
-        return [self.whole(text) if pieces is None else b"".join(map(self.known.__getitem__, pieces))
-                for text, pieces in zip(texts, split, strict=True)]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        return not (_OTHER_CHARACTER.search(text) or any(name in text for name in self.special))
+
+    def _block(self, texts: list[str]) -> Iterator[bytes]:
+        plain = [self._is_plain(text) for text in texts]
+        words = pc.ascii_split_whitespace(pa.array(
+            [text.lower() if here else "" for text, here in zip(texts, plain, strict=True)], pa.large_string()))
+        coded = words.values.dictionary_encode()
+        known = [self.words[word] for word in coded.dictionary.to_pylist()]
+        ids = np.frombuffer(b"".join(known), dtype="<u4")
+        sizes = np.fromiter(map(len, known), dtype=np.int32, count=len(known)) // 4
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        word = coded.indices.to_numpy(zero_copy_only=False)
+        lengths = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(lengths)))  # of each word of the block, in ids
+        at = np.repeat((starts[word] - ends[:-1]).astype(np.int32), lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        gathered = ids[at].tobytes()
+        bounds = 4 * ends[words.offsets.to_numpy()]
+        for text, here, first, last in zip(texts, plain, bounds, bounds[1:], strict=False):
+            yield gathered[first:last] if here else self.whole(text)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids, in order, as little-endian unsigned 32-bit numbers."""
