@@ -54,15 +54,29 @@ class LanguageFilters:
         return (self.per_language(self.masks) / len(self.masks)) ** 2
 
 
+_AT_ONCE = 1 << 21  # n-grams that are sorted and counted together
+
+
 def _count_grams(sizes: tuple[int, ...]):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = GramHasher(sizes)
+
+        def counted(lang: str, found: list[np.ndarray]) -> pd.DataFrame:
+            grams, n = np.unique(np.concatenate(found), return_counts=True)
+            return pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                found = [h for text in texts for h in hasher(text)]
+                found, size = [], 0
+                for text in texts:
+                    for hashes in hasher(text):
+                        found.append(hashes)
+                        size += len(hashes)
+                    if size >= _AT_ONCE:
+                        yield counted(lang, found)
+                        found, size = [], 0
                 if found:
-                    grams, n = np.unique(np.concatenate(found), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+                    yield counted(lang, found)
     return count
 
 

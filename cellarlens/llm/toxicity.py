@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cellarlens.llm.folds import bounded_sample
 from cellarlens.llm.ngrams import GramHasher
+from cellarlens.session import materialize
 
 SIZES = (3, 4, 5, 6)
 _BITS = 22  # n-grams are told apart by this many bits of their hash
@@ -61,8 +62,9 @@ def _count_texts(sizes: tuple[int, ...]):
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 counts[toxic, grams_of(text)] += 1
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pd.DataFrame({"gram": seen, "toxic": counts[1, seen], "other": counts[0, seen]})
+        for start in range(0, 1 << _BITS, 1 << 18):  # a part at a time: all at once would need much memory
+            seen = start + np.flatnonzero(counts[:, start:start + (1 << 18)].any(axis=0))
+            yield pd.DataFrame({"gram": seen, "toxic": counts[1, seen], "other": counts[0, seen]})
     return count
 
 
@@ -107,7 +109,8 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", per_lab
                                     "places": [np.searchsorted(grams, grams_of(t)) for t in batch["text"]]})
 
         scaled = F.udf(lambda places: SparseVector(len(grams), places, ratio[places]), VectorUDT())
-        rows = (sample.mapInPandas(features, "toxic int, places array<int>")
+        # stored, so that no task needs a Python worker for this and another for the vectors
+        rows = (materialize(sample.mapInPandas(features, "toxic int, places array<int>"), "features")
                 .select(F.col("toxic").cast("double").alias("label"), scaled("places").alias("features")))
         fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(rows)
         return ToxicityModel(grams, fitted.coefficients.toArray() * ratio, float(fitted.intercept), sizes)
