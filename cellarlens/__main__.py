@@ -4,6 +4,7 @@
     python -m cellarlens report    --input DIR --output DIR
     python -m cellarlens load-csv  --landing DIR --output DIR
     python -m cellarlens query NAME --input DIR [--show N]
+    python -m cellarlens query NAME --summary DIR [--show N]   (answers from a stored summary)
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output", required=True)
     p = sub.add_parser("query")
     p.add_argument("name")
-    p.add_argument("--input", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input")
+    source.add_argument("--summary")
     p.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -47,7 +50,9 @@ def main(argv: list[str] | None = None) -> None:
                                      f"{args.output}/purchases", f"{args.output}/quarantine")
         report.per_file.show(truncate=False)
     else:
-        getattr(queries, args.name)(spark, args.input).show(args.show, truncate=False)
+        if args.summary:
+            spark.conf.set(queries.STORED_SUMMARY, args.summary)
+        getattr(queries, args.name)(spark, args.input or args.summary).show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,7 @@
 """Top-k, shares of a total and running shares.
 
-``row_number() <= k`` is planned by Spark as a bounded top-k: without groups it
-becomes ``TakeOrderedAndProject`` (each partition keeps k rows), with groups a
+Without groups, an ordered limit becomes ``TakeOrderedAndProject``: each partition keeps
+k rows, and only the k that remain are numbered.  With groups, ``row_number() <= k`` is a
 partial and a final ``WindowGroupLimit`` around the shuffle.  No task sorts a whole
 table or group.  Ties are always broken by the key, ascending, so results are
 deterministic.
@@ -20,7 +20,9 @@ from cellarlens.operators.attach import attach_stats
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank",
           by: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order`` (per group of ``by``), numbered from 1."""
-    spec = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+    if not by:
+        return df.orderBy(*order).limit(k).withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    spec = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(spec)).where(F.col(rank_col) <= k)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlens.operators.keys import key_violations, repeat_counts
@@ -151,3 +151,23 @@ def approx_line_quantiles(purchases: DataFrame, store_sales: DataFrame,
                  for c in measures for i, p in enumerate(probs)]
         parts.append(wide.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*"))
     return _union(parts)
+
+
+def vendor_freight_share(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per vendor: purchase dollars at a positive price, freight billed and its share in percent.
+
+    Both sides are summed per vendor before they meet; a vendor on one side only has 0
+    on the other, and the share is NULL without purchase dollars.
+    """
+    bought = (purchases.where(F.col("PurchasePrice") > 0).groupBy("VendorNumber")
+              .agg(F.sum("Dollars").alias("_dollars")))
+    billed = invoices.groupBy("VendorNumber").agg(F.sum("Freight").alias("_freight"))
+
+    def cents(total: str) -> Column:
+        return F.coalesce(F.round(total, 2), F.lit(0)).cast("decimal(28,2)")
+
+    dollars, freight = F.col("TotalPurchasedDollars"), F.col("FreightCost")
+    return (bought.join(billed, "VendorNumber", "full")
+            .select("VendorNumber", cents("_dollars").alias("TotalPurchasedDollars"),
+                    cents("_freight").alias("FreightCost"))
+            .withColumn("FreightShare", F.try_divide(100 * freight.cast("double"), dollars.cast("double"))))

@@ -76,3 +76,14 @@ _BLANK = r"length(regexp_replace(line, '^[\s\pZ\x0b\x1c-\x1f\x85]+|[\s\pZ\x0b\x1
 CSV_FILE_ROW_COUNTS = f"""WITH h AS (SELECT file_name, min(line_no) AS header_no FROM inbound_csv GROUP BY file_name)
 SELECT i.file_name, count(*) FILTER (WHERE i.line_no <> h.header_no AND NOT ({_BLANK})) AS rows
 FROM inbound_csv i JOIN h ON i.file_name = h.file_name GROUP BY i.file_name"""
+
+VENDOR_FREIGHT_SHARE = """
+WITH p AS (SELECT VendorNumber, sum(Dollars) AS n FROM purchases WHERE PurchasePrice > 0 GROUP BY ALL),
+f AS (SELECT VendorNumber, sum(Freight) AS n FROM vendor_invoice GROUP BY ALL),
+t AS (SELECT VendorNumber, coalesce(round(p.n, 2), 0)::DECIMAL(28,2) AS TotalPurchasedDollars,
+             coalesce(round(f.n, 2), 0)::DECIMAL(28,2) AS FreightCost
+      FROM p FULL JOIN f USING (VendorNumber))
+SELECT *, CASE WHEN TotalPurchasedDollars <> 0
+               THEN 100 * FreightCost::DOUBLE / TotalPurchasedDollars::DOUBLE END AS FreightShare
+FROM t
+"""

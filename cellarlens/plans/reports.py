@@ -40,8 +40,11 @@ def brand_performance(rows: DataFrame) -> DataFrame:
 def promotion_candidates(rows: DataFrame, sales_q: float = 0.15,
                          margin_q: float = 0.85) -> DataFrame:
     """Brands whose sales are at or below the low quantile of brand sales and whose
-    mean margin is at or above the high quantile of brand margins."""
-    brands = brand_performance(rows)
+    mean margin is at or above the high quantile of brand margins.
+
+    Brand means are stored once, so a brand that sets a threshold is compared with the
+    very number it gave and not with a sum added up in another order."""
+    brands = materialize(brand_performance(rows), "brands")
     thresholds = column_quantiles(brands, {"TotalSalesDollars": [(sales_q, "sales_threshold")],
                                            "ProfitMargin": [(margin_q, "margin_threshold")]})
     flagged = attach_stats(brands, thresholds)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.plans import audits, exploration, profiling, reports
+from cellarlens.plans import audits, exploration, inventory, profiling, reports
 from cellarlens.plans.report_job import run_analysis_report
 from cellarlens.plans.summary import (
     profitable_rows, store_vendor_sales_summary, summary_from_tables, summary_raw)
@@ -18,9 +18,17 @@ from cellarlens.sources import csv_lines
 from cellarlens.sources.tables import load_all_inputs, load_tables, read_table
 
 
+# Session setting: folder of a stored summary for queries to read
+STORED_SUMMARY = "spark.cellarlens.storedSummary"
+
+
 def _summary(spark: SparkSession, base_dir: str, passes: int = 2) -> DataFrame:
-    """The summary.  Queries that read it in several passes get it stored once and
-    read back; a single-pass query reads it straight from the plan."""
+    """The summary.  Where the session names a stored one, that is read and no fact table
+    is.  Otherwise queries that read it in several passes get it stored once and read
+    back, and a single-pass query reads it straight from the plan."""
+    stored = spark.conf.get(STORED_SUMMARY, None)
+    if stored:
+        return spark.read.parquet(stored)
     summary = summary_from_tables(load_tables(spark, base_dir))
     return materialize(summary) if passes > 1 else summary
 
@@ -73,6 +81,18 @@ def vendor_price_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.vendor_price_breakdown(read_table(spark, base_dir, "purchases"))
 
 
+def vendor_freight_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vendor's freight bill as a share of its purchase dollars."""
+    return audits.vendor_freight_share(read_table(spark, base_dir, "purchases"),
+                                       read_table(spark, base_dir, "vendor_invoice"))
+
+
+def inventory_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold per unit held, per store and product."""
+    return inventory.inventory_turnover(*(read_table(spark, base_dir, name) for name in (
+        "begin_inventory", "end_inventory", "store_sales")))
+
+
 def freight_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.freight_by_vendor(read_table(spark, base_dir, "vendor_invoice"))
 

@@ -26,7 +26,8 @@ from cellarlens.schemas import CSV_PURCHASE_FIELDS
 # Field values that mean "missing" once outer white space is trimmed.
 NULL_TOKENS = ("", "NA", "N/A", "NULL")
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive repeats: a quoted field of any length needs no backtracking stack
+_QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?<=^|,)({_QUOTED}|[^,]*)'
 _WHOLE_QUOTED = rf'^{_QUOTED}$'
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -51,11 +52,18 @@ def _field_count(line: Column) -> Column:
     return F.size(F.regexp_extract_all(line, F.lit(_FIELD), 1))
 
 
+def _is_split_whole(line: Column) -> Column:
+    """Whether fields and commas make up the line; text after a closing quote is in neither."""
+    tokens = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.length(F.array_join(tokens, ",")) == F.length(line)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the header's line number and its column names."""
     return (lines.groupBy("file_name")
             .agg(F.min("line_no").alias("header_line_no"),
                  F.min_by("line", "line_no").alias("_header"))
+            .withColumn("_header", F.regexp_replace("_header", "^\ufeff", ""))  # byte-order mark
             .select("file_name", "header_line_no",
                     F.transform(_fields(F.col("_header")), lambda h: strip_text(h))
                     .alias("header"),
@@ -94,7 +102,7 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
 
     A field that is empty, NA, N/A or NULL after trimming outer white space is NULL;
     other text is kept trimmed, inner spaces and case untouched.  A line is bad when
-    its field count differs from its header's or a present field fails its type.
+    its field count differs from its header's or a present field fails its type, or when text follows a closing quote.
     Columns missing from a file's header are NULL.
     """
     headers = file_headers(lines)
@@ -102,7 +110,8 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
             .where((F.col("line_no") > F.col("header_line_no")) & ~is_blank("line"))
             .select("file_name", "line_no", "line", "header", "header_fields",
                     _fields(F.col("line")).alias("_fields"),
-                    _field_count(F.col("line")).alias("_count")))
+                    _field_count(F.col("line")).alias("_count"),
+                    _is_split_whole(F.col("line")).alias("_whole")))
     positions = [F.array_position(F.col("header"), name) for name, _ in CSV_PURCHASE_FIELDS]
     known = F.lit(False)
     for position in positions:
@@ -112,7 +121,7 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
         raw = F.when(position > 0,
                      strip_text(F.try_element_at(F.col("_fields"), position.cast("int"))))
         raw_cols.append(F.when(~raw.isin(*NULL_TOKENS), raw).alias(f"_raw_{name}"))
-    raw_fields = data.select("file_name", "line_no", "line", "header_fields", "_count",
+    raw_fields = data.select("file_name", "line_no", "line", "header_fields", "_count", "_whole",
                              known.alias("_known"), *raw_cols)
     typed_cols, problems = [], []
     for name, data_type in CSV_PURCHASE_FIELDS:
@@ -122,7 +131,8 @@ def parse_purchase_lines(lines: DataFrame) -> DataFrame:
         problems.append(F.when(bad, F.concat(F.lit(f"bad {name}: "), raw)))
     count_problem = F.when(F.col("_count") != F.col("header_fields"), F.format_string(
         "field count %d, header has %d", F.col("_count"), F.col("header_fields")))
-    reasons = F.array_compact(F.array(count_problem, *problems))
+    quote_problem = F.when(~F.col("_whole"), F.lit("text after a closing quote"))
+    reasons = F.array_compact(F.array(count_problem, quote_problem, *problems))
     unreadable = F.raise_error(F.concat(F.lit("no known column in the header of "),
                                         F.col("file_name")))
     return raw_fields.select(

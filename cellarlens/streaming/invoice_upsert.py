@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from cellarlens.session import materialize
+from cellarlens.session import materialize, path_exists
 from cellarlens.streaming.common import with_trigger
 
 KEYS = ["VendorNumber", "PONumber"]
@@ -40,22 +39,27 @@ def latest_per_key(rows: DataFrame, columns: list[str], po_range: int) -> DataFr
 
 def upsert_batch(batch: DataFrame, batch_id: int, table: str,
                  po_range: int = DEFAULT_PO_RANGE) -> None:
-    """Merge one micro-batch into the buckets its keys fall in."""
+    """Merge one micro-batch into the buckets its keys fall in.
+
+    A batch may bring new columns or lack some; missing values are NULL.  Only a missing
+    ``table`` counts as empty: any other failure to read it stops the batch.
+    """
     spark = batch.sparkSession
     columns = batch.columns
     incoming = materialize(latest_per_key(batch, columns, po_range))
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        both = current.select(*columns).unionByName(incoming.select(*columns))
-        merged = latest_per_key(both, columns, po_range)
-    except AnalysisException:
-        merged = incoming
-    # The merged buckets are stored first, so the overwrite never reads what it replaces.
-    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+    merged = incoming
+    if path_exists(spark, table):
+        stored = spark.read.option("mergeSchema", True).parquet(table)
+        current = stored.where(F.col("bucket").isin(touched)).drop("bucket")
+        both = current.unionByName(incoming.drop("bucket"), allowMissingColumns=True)
+        merged = latest_per_key(both, both.columns, po_range)
+    # The merged buckets are stored first, so the overwrite never reads what it replaces;
+    # rows of a bucket are brought together, so each bucket gets few files.
+    (materialize(merged).repartition("bucket").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
 
 
 def start_invoice_upsert(invoices: DataFrame, table: str, checkpoint: str,
@@ -68,4 +72,4 @@ def start_invoice_upsert(invoices: DataFrame, table: str, checkpoint: str,
 
 
 def read_current_invoices(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("bucket")
+    return spark.read.option("mergeSchema", True).parquet(table).drop("bucket")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cellarlens import queries as q
-from cellarlens.plans import audits_sql, exploration_sql, profiling_sql, reports_sql, summary_sql
+from cellarlens.plans import audits_sql, exploration_sql, inventory, profiling_sql, reports_sql, summary_sql
 from cellarlens.sources import csv_lines_sql
 from tests.oracle import assert_same_rows
 
@@ -42,6 +42,8 @@ CASES = {
     "summary_null_counts": (q.summary_null_counts, profiling_sql.SUMMARY_NULL_COUNTS, 9),
     "table_row_counts": (q.table_row_counts, audits_sql.TABLE_ROW_COUNTS, 9),
     "repeated_row_counts": (q.repeated_row_counts, audits_sql.REPEATED_ROW_COUNTS, 9),
+    "vendor_freight_share": (q.vendor_freight_share, audits_sql.VENDOR_FREIGHT_SHARE, 9),
+    "inventory_turnover": (q.inventory_turnover, inventory.INVENTORY_TURNOVER_SQL, 9),
     "freight_by_vendor": (q.freight_by_vendor, audits_sql.FREIGHT_BY_VENDOR, 9),
     "purchase_line_audit": (q.purchase_line_audit, audits_sql.PURCHASE_LINE_AUDIT, 9),
     "sales_without_purchases": (q.sales_without_purchases, audits_sql.SALES_WITHOUT_PURCHASES, 9),
