@@ -144,10 +144,11 @@ def _candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
     Later attempts also make names and addresses longer, so that they never run out.
     """
-    given = " ".join(f"when kind = 'given_{who}' then " + _pick(_by_script({k: v[lists] for k, v in _GIVEN.items()}), "0")
-                     for who, lists in (("male", "male"), ("female", "female"), ("either", "female")))
     syllables = _by_script(_SYLLABLES)
     more = "".join(f" || {_pick(syllables, str(i + 4))}" for i in range(attempt))
+    names = {who: _by_script({script: lists[who] for script, lists in _GIVEN.items()}) for who in ("male", "female")}
+    given = " ".join(f"when kind = 'given_{who}' then {_pick(names[listed], '0')}{more}"
+                     for who, listed in (("male", "male"), ("female", "female"), ("either", "female")))
     number = [_number(str(i)) for i in range(4)]
     return (entities
             .withColumn("digest", F.sha2(F.concat_ws("\1", F.lit(key), "kind", "canonical", F.lit(attempt)), 512))
@@ -156,7 +157,7 @@ def _candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
                         .otherwise(F.col("canonical")))
             .withColumn("code", F.expr(_EXCHANGED))
             .withColumn("surrogate", F.lower(F.expr(f"""case
-                {given.replace(" when", f"{more} when")}{more}
+                {given}
                 when kind = 'surname' then {_pick(syllables, '1')} || {_pick(syllables, '2')} || {_pick(syllables, '3')}{more}
                 when kind = 'email' then code{more} || '@example.' || if(canonical rlike '[.](net|org)$', right(canonical, 3), 'com')
                 when kind = 'ip' then concat_ws('.', 240 + {number[0]} % 15, {number[1]}, {number[2]}, {number[3]})
