@@ -27,7 +27,7 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in printing else next(others)) for byte in range(256)]
 
 
-class WordTokenizer:
+class WordTokenizer(WordMemo):
     """Encodes texts word by word, remembering the ids of words it has seen.
 
     For byte-level BPE tokenizers that lower-case, drop white space and encode each word,
@@ -35,20 +35,23 @@ class WordTokenizer:
     splits a block of them and finds its distinct words, each distinct word is encoded
     once, and the texts' ids are gathered from those.  Texts with other characters or with
     a special token's name go to the tokenizer whole.
+
+    It is itself the memory of its words, so it refers to nothing that refers back to it
+    and is freed as soon as a task is done with it.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = WordMemo(self._word, limit=150_000)
 
-    def _word(self, word: str) -> bytes:
+    def compute(self, word: str) -> bytes:
         if not word.isalpha():
             pieces = _PIECES.findall(word)
             if len(pieces) > 1:
-                return b"".join(map(self.words.__getitem__, pieces))
+                return b"".join(map(self.__getitem__, pieces))
         return self._piece(word)
 
     def _piece(self, piece: str) -> bytes:
@@ -67,7 +70,7 @@ class WordTokenizer:
         words = pc.ascii_split_whitespace(pa.array(
             [text.lower() if here else "" for text, here in zip(texts, plain, strict=True)], pa.large_string()))
         coded = words.values.dictionary_encode()
-        known = [self.words[word] for word in coded.dictionary.to_pylist()]
+        known = [self[word] for word in coded.dictionary.to_pylist()]
         ids = np.frombuffer(b"".join(known), dtype="<u4")
         sizes = np.fromiter(map(len, known), dtype=np.int32, count=len(known)) // 4
         starts = np.cumsum(sizes, dtype=np.int32) - sizes

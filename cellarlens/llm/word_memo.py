@@ -14,9 +14,11 @@ class WordMemo(dict):
     so memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, compute: Callable[[str], object], limit: int = 150_000, longest: int = 64):
+    def __init__(self, compute: Callable[[str], object] | None = None, limit: int = 150_000, longest: int = 64):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        if compute:  # a subclass may define it as a method instead
+            self.compute = compute
+        self.limit, self.longest = limit, longest
         self.old: dict = {}
 
     def __missing__(self, word: str):
