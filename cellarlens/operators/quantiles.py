@@ -1,13 +1,11 @@
 """Exact quantiles computed without gathering a group into one task.
 
 Spark's ``percentile`` is exact but merges every distinct value of a group into one
-buffer.  Here each group is first reduced to (value, count) pairs by a distributed
-aggregate; a small Greenwald-Khanna sketch (``percentile_approx``, rank error at most
-n / accuracy) then brackets every wanted rank by two data values.  Exact ranks are
-counted only inside the bracket, which holds about 8 n / accuracy distinct values
-(a group of fewer than ``accuracy`` values is ranked whole), so no task sees more
-than that however large or skewed the input is.
-The result interpolates linearly between the order statistics at floor and ceil of
+buffer.  Here a small KLL sketch per group only proposes cut points around each wanted
+position.  The values between neighbouring cuts are then counted exactly, which tells
+in which interval a position lies, and only those intervals are ranked.  The result is
+exact wherever the cuts fall; a good sketch just keeps the ranked intervals short.
+It interpolates linearly between the order statistics at floor and ceil of
 ``p * (n - 1)``, as pandas, NumPy and DuckDB's ``quantile_cont`` do.
 """
 
@@ -19,8 +17,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarlens.operators.attach import attach_stats
+from cellarlens.session import materialize
 
 DEFAULT_ACCURACY = 10_000
+SKETCH_PARTS = 200
+
+
+def value_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
+                   accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Per group and column of doubles: ``<column>__n`` values and their KLL sketch ``<column>__sketch``.
+
+    Sketches of many partitions merge in two levels, so no task merges more than those
+    of one part in ``SKETCH_PARTS`` or one sketch of each part.
+    """
+    size = F.lit(min(max(accuracy, 8), 65_535))
+    parts = df.withColumn("_part", F.spark_partition_id() % SKETCH_PARTS).groupBy(*by, "_part").agg(
+        *[F.count(c).alias(f"{c}__n") for c in columns],
+        *[F.kll_sketch_agg_double(c, size).alias(f"{c}__sketch") for c in columns])
+    return parts.groupBy(*by).agg(
+        *[F.coalesce(F.sum(f"{c}__n"), F.lit(0)).alias(f"{c}__n") for c in columns],
+        *[F.kll_merge_agg_double(f"{c}__sketch", size).alias(f"{c}__sketch") for c in columns])
+
+
+def sketched_quantile(column: str, p: float) -> Column:
+    """The value near rank ``p`` by the sketch of ``column``; NULL without values."""
+    return F.when(F.col(f"{column}__n") > 0,
+                  F.kll_sketch_get_quantile_double(f"{column}__sketch", F.lit(float(p))))
 
 
 def _numeric_values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
@@ -38,81 +60,62 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     Returns one row per group present and probability: ``*by, p, value``; with
     ``wide_names``, one row per group with one named column per probability.  NULL
     (and NaN) values are skipped; a group without values gives no rows.
-    ``few_groups`` (the default) broadcasts the per-group targets; pass False when
-    the number of groups grows with the data.
+    ``few_groups`` (the default) broadcasts the per-group cuts; pass False when
+    the number of groups grows with the data.  A higher ``accuracy`` ranks fewer values
+    (about 16 in ``accuracy`` of the distinct ones per probability) with larger sketches.
+    The cuts are computed at once and stored: sketches are random, and all later steps
+    must see the same ones.
     """
     by = list(by)
     probs = [float(p) for p in probs]
-    margin = 4.0 / accuracy
-    sketch_points = sorted({q for p in probs for q in (p - margin, p + margin) if 0.0 < q < 1.0})
+    margin = 8.0 / accuracy
+    ranks = sorted({min(max(q, 0.0), 1.0) for p in probs for q in (p - margin, p + margin)})
     base = _numeric_values(df, value, by)
-
-    aggs = [F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_min"), F.max("_x").alias("_max")]
-    if sketch_points:
-        aggs.append(F.percentile_approx("_x", sketch_points, accuracy).alias("_sketch"))
-    stats = base.groupBy(*by).agg(*aggs)
-
-    def sketch_at(q: float, fallback: str) -> Column:
-        # Below ``accuracy`` values the sketch's rank slack can be under the one-rank
-        # gap between p * n and p * (n - 1); such a group is small enough to rank whole.
-        if 0.0 < q < 1.0:
-            return F.when(F.col("_n") >= accuracy, F.col("_sketch")[sketch_points.index(q)]) \
-                .otherwise(F.col(fallback))
-        return F.col(fallback)
-
-    n1 = (F.col("_n") - 1).cast("double")
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * n1
-        targets.append(F.struct(
-            F.lit(i).alias("i"), F.lit(p).alias("p"),
-            sketch_at(p - margin, "_min").alias("lo"), sketch_at(p + margin, "_max").alias("hi"),
-            F.floor(pos).cast("long").alias("k0"), F.ceil(pos).cast("long").alias("k1"),
-            (pos - F.floor(pos)).alias("frac")))
-    target_frame = stats.select(*by, F.array(*targets).alias("_t"))
-
-    counts = base.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    with_targets = attach_stats(counts, target_frame, by, few_groups)
-
-    below = with_targets.groupBy(*by).agg(F.array(*[
-        F.coalesce(F.sum(F.when(F.col("_x") < F.col("_t")[i]["lo"], F.col("_c"))), F.lit(0))
-        for i in range(len(probs))]).alias("_below"))
-
-    bracket = (with_targets
-               .select(*by, "_x", "_c", F.explode("_t").alias("_tt"))
-               .where((F.col("_x") >= F.col("_tt.lo")) & (F.col("_x") <= F.col("_tt.hi")))
-               .select(*by, "_x", "_c", F.col("_tt.i").alias("_i"), F.col("_tt.p").alias("p"),
-                       F.col("_tt.k0").alias("_k0"), F.col("_tt.k1").alias("_k1"),
-                       F.col("_tt.frac").alias("_frac")))
-    running = Window.partitionBy(*by, "_i").orderBy("_x").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = attach_stats(bracket.withColumn("_cum", F.sum("_c").over(running)), below, by,
-                          few_groups)
-    start = F.element_at("_below", F.col("_i") + 1) + F.col("_cum") - F.col("_c")
-    end = start + F.col("_c")
-
-    def at_rank(k: str, i: int | None = None) -> Column:
-        hit = (start <= F.col(k)) & (F.col(k) < end)
-        if i is not None:
-            hit = hit & (F.col("_i") == i)
-        return F.max(F.when(hit, F.col("_x")))
+    cuts = materialize(value_sketches(base, ["_x"], by, accuracy).select(
+        *by, *[sketched_quantile("_x", q).alias(f"_cut{i}") for i, q in enumerate(ranks)]), "cuts")
+
+    x = F.col("_x")
+    interval = sum([(x > F.col(f"_cut{i}")).cast("int") for i in range(1, len(ranks))],
+                   (x > F.col("_cut0")).cast("int"))
+    counts = (attach_stats(base.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c")), cuts, by, few_groups)
+              .select(*by, "_x", "_c", interval.alias("_interval")))
+
+    group = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    before = group.orderBy("_interval").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (counts.groupBy(*by, "_interval").agg(F.sum("_c").alias("_size"))
+             .withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+             .withColumn("_n", F.sum("_size").over(group)))
+
+    def position(p: float) -> Column:
+        return F.lit(p) * (F.col("_n") - 1).cast("double")
+
+    def holds(p: float, size: str) -> tuple[Column, Column]:
+        """Whether the ``size`` values from ``_start`` on include the order statistics below and above ``p``."""
+        return tuple((F.col("_start") <= k) & (k < F.col("_start") + F.col(size))
+                     for k in (F.floor(position(p)), F.ceil(position(p))))
+
+    wanted = F.lit(False)
+    for p in probs:
+        low, high = holds(p, "_size")
+        wanted = wanted | low | high
+    earlier = Window.partitionBy(*by, "_interval").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (attach_stats(counts, sizes.where(wanted).drop("_size"), [*by, "_interval"], few_groups)
+              .withColumn("_start", F.col("_start") + F.coalesce(F.sum("_c").over(earlier), F.lit(0))))
+
+    picks = [F.max(F.when(held, x)).alias(f"_{side}{i}")
+             for i, p in enumerate(probs) for side, held in zip(("low", "high"), holds(p, "_c"))]
+    found = ranked.groupBy(*by).agg(F.max("_n").alias("_n"), *picks)
+
+    def interpolated(i: int, p: float) -> Column:
+        share = position(p) - F.floor(position(p))
+        return F.col(f"_low{i}") + share * (F.col(f"_high{i}") - F.col(f"_low{i}"))
 
     if wide_names is not None:
-        return ranked.groupBy(*by).agg(*[
-            _interpolate(at_rank("_k0", i), at_rank("_k1", i),
-                         F.max(F.when(F.col("_i") == i, F.col("_frac")))).alias(name)
-            for i, name in enumerate(wide_names)])
-    picked = (ranked.groupBy(*by, "_i", "p")
-              .agg(at_rank("_k0").alias("_v0"), at_rank("_k1").alias("_v1"),
-                   F.first("_frac").alias("_frac")))
-    return picked.select(*by, "p", _interpolate(F.col("_v0"), F.col("_v1"), F.col("_frac"))
-                         .alias("value"))
-
-
-def _interpolate(v0: Column, v1: Column, frac: Column) -> Column:
-    value = v0 + frac * (v1 - v0)
-    return F.when(v0.isNotNull() & v1.isNotNull(), value).otherwise(
-        F.raise_error(F.lit("quantile rank fell outside its sketch bracket"))).cast("double")
+        return found.select(*by, *[interpolated(i, p).alias(name)
+                                   for i, (p, name) in enumerate(zip(probs, wide_names))])
+    cells = F.array(*[F.struct(F.lit(p).alias("p"), interpolated(i, p).alias("value"))
+                      for i, p in enumerate(probs)])
+    return found.where(F.col("_n").isNotNull()).select(*by, F.inline(cells))
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlens.operators.keys import key_violations, repeat_counts
+from cellarlens.operators.quantiles import sketched_quantile, value_sketches
 from cellarlens.plans.summary import priced_purchases
 from cellarlens.schemas import WIDE_CENTS, WIDE_MONEY
 
@@ -131,7 +132,7 @@ LINE_MEASURES = (
 
 def approx_line_quantiles(purchases: DataFrame, store_sales: DataFrame,
                           probs=(0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles of raw line measures (rank error at most n / accuracy).
+    """Approximate quartiles of raw line measures (rank error of a few in ``accuracy``).
 
     One pass per table with a bounded sketch per measure, meant for fact tables far
     too large for exact ranks.
@@ -140,16 +141,12 @@ def approx_line_quantiles(purchases: DataFrame, store_sales: DataFrame,
     parts = []
     for table in ("purchases", "store_sales"):
         measures = [c for t, c in LINE_MEASURES if t == table]
-        aggs = []
-        for c in measures:
-            x = F.col(c).cast("double")
-            aggs += [F.percentile_approx(x, list(probs), accuracy).alias(f"{c}__q"),
-                     F.count(x).alias(f"{c}__n")]
-        wide = frames[table].agg(*aggs)
+        sketches = value_sketches(frames[table].select(*[F.col(c).cast("double").alias(c) for c in measures]),
+                                  measures, accuracy=accuracy)
         cells = [F.struct(F.lit(f"{table}.{c}").alias("measure"), F.lit(float(p)).alias("p"),
-                          F.col(f"{c}__q")[i].alias("value"), F.col(f"{c}__n").alias("n"))
-                 for c in measures for i, p in enumerate(probs)]
-        parts.append(wide.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*"))
+                          sketched_quantile(c, p).alias("value"), F.col(f"{c}__n").alias("n"))
+                 for c in measures for p in probs]
+        parts.append(sketches.select(F.inline(F.array(*cells))))
     return _union(parts)
 
 

@@ -186,3 +186,11 @@ def test_columns_that_never_pair_still_get_a_row(spark):
     got = {(r.x, r.y): r.r for r in profile.correlation_matrix(df, ["a", "b"]).collect()}
     assert set(got) == {("a", "a"), ("a", "b"), ("b", "a"), ("b", "b")}
     assert got[("a", "b")] is None and got[("a", "a")] == 1.0
+
+
+@pytest.mark.parametrize("n, parts", [(1, 1), (2, 3), (9_999, 5), (10_001, 5), (300_000, 300)])
+def test_exact_quantiles_equal_numpy_at_every_size(spark, n, parts):
+    df = spark.range(0, n, 1, parts).select((F.pmod(F.xxhash64("id"), F.lit(2 * n)) / 7).alias("x"))
+    probs = [0.0, 0.15, 0.5, 0.85, 1.0]
+    want = np.quantile([r.x for r in df.collect()], probs)
+    assert [r.value for r in exact_quantiles(df, "x", probs).orderBy("p").collect()] == pytest.approx(want, rel=1e-12)
