@@ -19,14 +19,7 @@ from cellarlens.operators.attach import attach_stats
 from cellarlens.operators.quantiles import quantile_row
 from cellarlens.operators.ranking import top_k
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Balance rows over all cores before a step that multiplies them.
-
-    Adaptive execution packs a small table into few partitions; a step that emits
-    a hundred rows per input row should instead start from every core.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+GRID_BLOCK = 20  # density grid points that one row serves
 
 
 def unpivot_numeric(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (),
@@ -93,11 +86,10 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
                   value: str = "value") -> DataFrame:
     """Gaussian kernel density on an even grid from the group minimum to maximum.
 
-    Bandwidth h = s * n^(-1/5) (Scott's rule).  Each value adds its kernel at every
-    grid point in the map stage and the partial sums are combined before the
-    shuffle, so only (group, point) sums move.  Density is NULL when n < 2 or h = 0.
-    The work is ``points`` times the input, so callers should hand in rows spread
-    over the cluster (see ``spread``).
+    Bandwidth h = s * n^(-1/5) (Scott's rule).  Equal values are counted first.  Each
+    distinct one then gives a row per block of ``GRID_BLOCK`` grid points, whose kernels
+    are summed side by side before the shuffle, so only (group, block) sums move.
+    Density is NULL when n < 2 or h = 0.
     """
     by = list(by)
     present = long.where(F.col(value).isNotNull())
@@ -111,11 +103,18 @@ def density_curve(long: DataFrame, by: Sequence[str], points: int = 200,
         return F.col("_min") + i.cast("double") * step
 
     usable = (F.col("_n") >= 2) & (F.col("_h") > 0)
-    kernel = attach_stats(present, stats, by, few_groups=True).where(usable).select(
-        *by, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point", "_i"),
-        F.col(value), F.col("_h"), F.col("_min"), F.col("_max"))
-    z = (grid_x(F.col("point")) - F.col(value)) / F.col("_h")
-    sums = kernel.groupBy(*by, "point").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k"))
+    distinct = present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    blocks = F.sequence(F.lit(0), F.lit((points - 1) // GRID_BLOCK))
+    kernel = attach_stats(distinct, stats, by, few_groups=True).where(usable).select(
+        *by, F.explode(blocks).alias("_block"), F.col(value), "_c", "_h", "_min", "_max")
+
+    def weight(i: int) -> Column:
+        z = (grid_x(F.col("_block") * GRID_BLOCK + i) - F.col(value)) / F.col("_h")
+        return F.col("_c") * F.exp(-0.5 * z * z)
+
+    sums = (kernel.groupBy(*by, "_block").agg(*[F.sum(weight(i)).alias(f"_k{i}") for i in range(GRID_BLOCK)])
+            .select(*by, "_block", F.posexplode(F.array(*[f"_k{i}" for i in range(GRID_BLOCK)])).alias("_i", "_k"))
+            .select(*by, (F.col("_block") * GRID_BLOCK + F.col("_i")).alias("point"), "_k"))
     grid = stats.select(*by, "_n", "_h", "_min", "_max",
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     norm = F.col("_n").cast("double") * F.col("_h") * math.sqrt(2.0 * math.pi)
@@ -158,37 +157,36 @@ def top_value_counts(long_text: DataFrame, by: Sequence[str], k: int = 10,
 def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson r for every ordered pair of columns, over rows where both are present.
 
-    Each row emits all its (x, y) pairs; co-moments are summed per pair with a
-    map-side partial aggregate, so only one small row per pair and partition moves.
-    The ``regr_*`` aggregates skip rows where either value is NULL, so every pair
-    gets a row even when its columns never co-occur.  r is NULL when fewer than two
-    rows pair up or a column is constant over them (no error, unlike ``corr`` under
-    ANSI mode).
+    Each row is emitted once per column, and a column's rows feed one set of co-moments
+    with each column from it on, under a map-side partial aggregate; only one row per
+    column and partition moves.  The ``regr_*`` aggregates skip rows where either value
+    is NULL, so every pair gets a row even when its columns never co-occur.  r is NULL
+    when fewer than two rows pair up or a column is constant over them (no error, unlike
+    ``corr`` under ANSI mode).
     """
     by = list(by)
     cols = list(columns)
-    typed = df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).alias("x"),
-                 F.col(cols[j]).alias("y"))
-        for i in range(len(cols)) for j in range(i, len(cols))])
-    exploded = spread(typed).select(*by, F.explode(pairs).alias("_p")).select(*by, "_p.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    moments = exploded.groupBy(*by, "i", "j").agg(
-        F.count(F.when(both, F.lit(1))).alias("_n"), F.var_samp(F.when(both, F.col("x"))).alias("_vx"),
-        F.regr_sxy("y", "x").alias("_sxy"), F.regr_sxx("y", "x").alias("_sxx"),
-        F.regr_syy("y", "x").alias("_syy"))
-    r = F.when(F.col("i") == F.col("j"),
-               F.when((F.col("_n") >= 2) & (F.col("_vx") > 0), F.lit(1.0))) \
-        .otherwise(F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    # Offsets instead of names: the k-th value from a row's own column on, NULL past the last
+    ahead = F.array(*[F.struct(F.lit(i).alias("_i"), *[
+        (F.col(cols[i + k]).cast("double") if i + k < len(cols) else F.lit(None).cast("double")).alias(f"_v{k}")
+        for k in range(len(cols))]) for i in range(len(cols))])
+    long = df.select(*by, F.inline(ahead))
+    moments = long.groupBy(*by, "_i").agg(
+        F.var_samp("_v0").alias("_own"),
+        *[F.struct(F.regr_sxy(f"_v{k}", "_v0").alias("xy"), F.regr_sxx(f"_v{k}", "_v0").alias("xx"),
+                   F.regr_syy(f"_v{k}", "_v0").alias("yy")).alias(f"_m{k}") for k in range(1, len(cols))])
     names = F.array(*[F.lit(c) for c in cols])
-    x_name = F.element_at(names, F.col("i") + 1)
-    y_name = F.element_at(names, F.col("j") + 1)
-    cells = F.when(F.col("i") == F.col("j"), F.array(F.struct(x_name.alias("x"), y_name.alias("y"),
-                                                                r.alias("r")))) \
-        .otherwise(F.array(F.struct(x_name.alias("x"), y_name.alias("y"), r.alias("r")),
-                           F.struct(y_name.alias("x"), x_name.alias("y"), r.alias("r"))))
-    return moments.select(*by, F.explode(cells).alias("_c")).select(*by, "_c.*")
+    own = F.element_at(names, F.col("_i") + 1)
+
+    def cell(x: Column, y: Column, r: Column) -> Column:
+        return F.struct(x.alias("x"), y.alias("y"), r.alias("r"))
+
+    cells = [cell(own, own, F.when(F.col("_own") > 0, F.lit(1.0)))]
+    for k in range(1, len(cols)):
+        other = F.get(names, F.col("_i") + k)
+        r = F.try_divide(F.col(f"_m{k}.xy"), F.sqrt(F.col(f"_m{k}.xx") * F.col(f"_m{k}.yy")))
+        cells += [cell(own, other, r), cell(other, own, r)]
+    return moments.select(*by, F.inline(F.array(*cells))).where(F.col("y").isNotNull() & F.col("x").isNotNull())
 
 
 def sign_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -42,9 +42,8 @@ def summary_histograms(summary: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def density_curves(summary: DataFrame, points: int = 200) -> DataFrame:
-    """Kernel densities; the summary is spread over all cores before the unpivot, as
-    every value then costs ``points`` kernel evaluations."""
-    return profile.density_curve(numeric_long(profile.spread(summary)), SUBSET_KEYS, points)
+    """Kernel densities of every numeric column, for all rows and the profitable ones."""
+    return profile.density_curve(numeric_long(summary), SUBSET_KEYS, points)
 
 
 def box_stats(summary: DataFrame) -> DataFrame:
