@@ -4,8 +4,8 @@ Documents first pass two plain rules on length and repetition.  The others are c
 with their like: for each language and source, the minimum covariance determinant finds
 the centre and spread of the densest part of the transformed statistics, and documents
 far from it by Mahalanobis distance are rejected.  Outliers, however many of them agree,
-stay outside that part as long as they are under a quarter of the group, so they cannot
-make themselves look usual.
+stay outside that part as long as they are under half of the group, so they cannot make
+themselves look usual.
 """
 
 from __future__ import annotations
@@ -167,7 +167,7 @@ def _peers(passed: DataFrame, groups: list[str], min_group: int) -> DataFrame:
 
 def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", group_cols: tuple[str, ...] = ("lang", "source"),
                      min_words: int = 50, max_repeated_percent: int = 50, cutoff: float = 60.0,
-                     inner_share: float = 0.75, steps: int = 3, min_group: int = 40) -> DataFrame:
+                     inner_share: float = 0.5, steps: int = 3, min_group: int = 40) -> DataFrame:
     """The statistics of every row of ``docs`` with ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: under ``min_words`` words, or over ``max_repeated_percent`` percent of

@@ -55,6 +55,14 @@ def test_outliers_are_rejected_and_their_like_kept(spark):
     assert all(found[i] for i in range(200)) and not any(found[1000 + i] for i in range(20))
 
 
+@pytest.mark.parametrize("page", ["w{}$$$###", "{}averyveryverylongwordwithoutanyspaceinit"])
+def test_many_copies_of_a_bad_page_do_not_look_usual(spark, page):
+    usual = [(i, " ".join(f"w{(i * 7 + k * k) % 997}x" for k in range(60 + i % 40)), "en", "s", "", "") for i in range(200)]
+    copies = [(1000 + i, " ".join(page.format(k) for k in range(80)), "en", "s", "", "") for i in range(130)]
+    found = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark.createDataFrame(usual + copies, SCHEMA)).collect()}
+    assert all(found[i] for i in range(200)) and not any(found[1000 + i] for i in range(130))
+
+
 def plain_fingerprint(text: str | None) -> int:
     own = words(re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
     shingles = [" ".join(own[i:i + 4]) for i in range(max(1, len(own) - 3))] if own else []
