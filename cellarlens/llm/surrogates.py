@@ -24,16 +24,29 @@ _MALE, _FEMALE, _EITHER = "Mr|Mister|Herrn?|Monsieur|Señor|г-н|господи
 
 # Kinds of entity in the order in which they are tried, each with what it looks like.
 # A kind's pattern is one group; text before it that must be there is matched apart.
-_CONTEXT = rf"((?i:{_SECRET_NAMES})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?)"
+_CONTEXT = rf"((?i:{_SECRET_NAMES})[\"']?\s{{0,3}}[=:]\s{{0,3}}[\"']?+)"
+# A quoted secret goes up to its closing quote, others up to white space.  Four letters or
+# digits must be in it: a row of asterisks is no secret.
+_QUOTED = "|".join(rf"(?<={q})(?=[^{q}\n]{{6}})(?=(?:[^{q}\n\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}]){{4}})"
+                   rf"(?:[^{q}\\\n]++|\\.)++(?={q})" for q in "\"'")
+_UNQUOTED = r"(?=(?:[^\s\p{L}\p{N}]*+[\p{L}\p{N}]){4})(?:(?<![\"'])\S{6,}+|(?<=[\"'])[^\s\"']{6,}+)"
+# National numbers as written in French, in German and British English, and in Spanish
+_NATIONAL = (r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})"
+             r"|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)(?:\d{5,8}|\d{3,5}[ -]\d{2,4}(?:[ -]\d{2,4})?)"
+             r"|[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d")
+# What a phone number may begin with besides itself: a country code, or 0 within the country
+_DIALLED_FIRST = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ ./-]*(?:\(0\))?"
+                  r"|\(?0)")
 _KINDS = {
-    "secret": r"[\w+/=.~-]{6,}",
+    "secret": f"{_QUOTED}|{_UNQUOTED}",
     "email": r"(?<![\w.+-])[\w.+-]++@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "tax": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])"
-             r"|(?<!\w)\+\d(?:[ .-]?\d){7,13}(?!\w)",
+             rf"|(?<![\w+/.-])(?:{_NATIONAL})(?![\w-])"
+             r"|(?<!\w)(?:\+\d(?:[ ./-]?\d){7,13}|(?:\+|00)[1-9]\d{0,2} ?(?:\(0\)|[ /-])(?:[ ./-]?\d){7,12})(?!\w)",
 }
 _TITLED = [("given_male", _MALE), ("given_female", _FEMALE), ("given_either", _EITHER)]
 _FIELDS = [*_KINDS, *(kind for kind, _ in _TITLED), "surname"]
@@ -97,9 +110,10 @@ _PLAIN = r"regexp_replace(mention, '[^\\p{L}\\p{N}]', '')"
 
 def _canonical() -> Column:
     """What all spellings of an entity have in common: lower case; for codes, no separators;
-    for phone numbers, the last ten digits, as the country code may be left out."""
+    for phone numbers, the digits after the country code or the 0 that stands for it."""
     code = F.regexp_replace("mention", r"[^\p{L}\p{N}]", "")
-    code = F.when(F.col("kind") == "phone", F.expr(f"right({_PLAIN}, 10)")).otherwise(code)
+    code = F.when(F.col("kind") == "phone", F.regexp_replace(F.regexp_replace("mention", _DIALLED_FIRST, ""), r"\D", "")) \
+        .otherwise(code)
     spelled = F.col("kind").isin("email", "ip", "surname") | F.col("kind").startswith("given")
     return F.lower(F.when(spelled, F.trim("mention")).otherwise(code))
 
@@ -188,7 +202,7 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 60) ->
 
 
 # A surrogate in the form of the mention: its country code, separators and capitals
-_CODE = f"if(kind = 'phone', left({_PLAIN}, greatest(length({_PLAIN}) - 10, 0)), '') || surrogate"
+_CODE = f"if(kind = 'phone', left({_PLAIN}, length({_PLAIN}) - length(canonical)), '') || surrogate"
 _RENDERED = f"""case
     when kind in ('ip', 'email') then surrogate
     when kind = 'surname' or kind like 'given%' then

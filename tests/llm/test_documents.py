@@ -151,6 +151,38 @@ def test_surrogates_keep_kind_form_and_reference(spark):
     assert [(r.text, r.n_entities) for r in rows[2:]] == [(None, 0)] + 2 * [("No personal data, only 12 words.", 0)]
 
 
+def replaced(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_whole_secrets_are_replaced(spark):
+    # Made-up secrets
+    texts = ["password: P@ssw0rd!2024 is", "token=hunter22!x#9", 'secret: "two words, \\" quote" end', "api_key='k3y$$5678' end",
+             "password: ******** end", '{"password": "abc", "user": "someone"}']
+    found = replaced(spark, texts)
+    assert re.fullmatch(r"password: [A-Z]@[a-z]{3}\d[a-z]{2}!\d{4} is", found[0]) and "P@ssw0rd" not in found[0]
+    assert re.fullmatch(r"token=[a-z]{6}\d\d![a-z]#\d", found[1]) and "hunter" not in found[1]
+    assert found[2].endswith('" end') and not re.search("two|words|quote", found[2])
+    assert re.fullmatch(r"api_key='[a-z]\d[a-z]\$\$\d{4}' end", found[3]) and "5678" not in found[3]
+    assert found[4:] == texts[4:]
+
+
+def test_national_phone_numbers_are_replaced(spark):
+    # Made-up numbers
+    numbers = ["01 23 45 67 89", "01.23.45.67.89", "0123456789", "+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "0171 1234567",
+               "030/1234567", "(030) 123 45 67", "0049 30 1234567", "07700 900123", "020 7946 0958", "912 34 56 78",
+               "91 234 56 78", "612 345 678", "(975) 555-1704"]
+    found = replaced(spark, [f"Tel. {n}, ask" for n in numbers])
+    for number, text in zip(numbers, found, strict=True):
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Tel. {number}, ask")
+        assert number not in text
+    digits = [re.sub(r"\D", "", text)[-9:] for text in found]
+    assert len(set(digits[:5])) == 1
+    others = ["On 01.02.2003 12:30 and 2003-02-01, 1 234 567 people", "0.12345678 of 1 000 000"]
+    assert replaced(spark, others) == others
+
+
 def test_colliding_entities_get_surrogates_of_their_own(spark):
     names = spark.createDataFrame([("given_male", f"name{i}") for i in range(60)], "kind string, canonical string")
     found = surrogates.assign_surrogates(names, "key").collect()
