@@ -16,7 +16,12 @@ from cellarlens.session import materialize
 # Unicode noncharacters, which texts may not contain, mark entities while texts are taken apart
 _MARK, _FIELD = "\ufdd0", "\ufdd1"
 
-_NAME = r"\p{Lu}\p{Ll}[\p{L}'’-]*+"
+# A word of a name: an initial, or a capitalised word, perhaps with a hyphen or as in O'Brien
+_LETTER_RUN = r"[\p{L}\p{M}]++"
+_NAME = rf"\p{{Lu}}(?:\.|(?:{_LETTER_RUN}|['’]\p{{Lu}}{_LETTER_RUN})(?:['’]\p{{Lu}}{_LETTER_RUN}|-{_LETTER_RUN})*+)"
+_PARTICLES = r"(?:(?:von|van|vom|zu|zum|zur|der|den|de|del|della|di|da|dos|du|la|le|los|y) |[dl]['’]){0,3}+"
+# All words of a name; the limit only bounds the search, no name has so many
+_FULL_NAME = rf"{_PARTICLES}{_NAME}(?: ?{_PARTICLES}{_NAME}){{0,30}}+"
 # Words before a value that make it a secret, and forms of address by gender
 _SECRET_NAMES = "password|passwd|passphrase|token|secret|api[_-]?key|access[_-]?key"
 _MALE, _FEMALE, _EITHER = "Mr|Mister|Herrn?|Monsieur|Señor|г-н|господин|κύριος", \
@@ -49,7 +54,8 @@ _KINDS = {
              r"|(?<!\w)(?:\+\d(?:[ ./-]?\d){7,13}|(?:\+|00)[1-9]\d{0,2} ?(?:\(0\)|[ /-])(?:[ ./-]?\d){7,12})(?!\w)",
 }
 _TITLED = [("given_male", _MALE), ("given_female", _FEMALE), ("given_either", _EITHER)]
-_FIELDS = [*_KINDS, *(kind for kind, _ in _TITLED), "surname"]
+# "word" is a capitalised word that may be a name found elsewhere in its document
+_FIELDS = [*_KINDS, *(kind for kind, _ in _TITLED), "surname", "word"]
 
 # Given names by script and gender; surnames are put together from syllables
 _GIVEN = {
@@ -70,8 +76,8 @@ _LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежз
 def _pattern() -> tuple[str, str]:
     """One expression for all kinds, and the replacement that sets found entities apart.
 
-    A match becomes what precedes the entity, then two marked blocks: a given name with its
-    space, and the entity itself.  A block has one field per kind, all but one of them empty.
+    A match becomes what precedes the entity, then a marked block with one field per kind,
+    all but one of them empty.  Names are whole here, in the field of their given names.
     """
     branches, groups, before = [f"{_CONTEXT}({_KINDS['secret']})"], {"secret": 2}, [1]
     count = 2
@@ -81,28 +87,64 @@ def _pattern() -> tuple[str, str]:
             count += 1
             groups[kind] = count
     for kind, titles in _TITLED:
-        branches.append(rf"((?<![\p{{L}}\p{{N}}])(?:{titles})\.? )((?:{_NAME} )?)({_NAME})")
+        branches.append(rf"((?<![\p{{L}}\p{{N}}])(?:{titles})\.? (?:(?:{_MALE}|{_FEMALE}|{_EITHER})\.? ){{0,3}}+)({_FULL_NAME})")
         before.append(count + 1)
-        groups[kind], groups[f"surname after {kind}"] = count + 2, count + 3
-        count += 3
+        groups[kind] = count + 2
+        count += 2
     context = "".join(f"${n}" for n in before)
-    given = _FIELD.join(f"${groups[kind]}" if kind.startswith("given") else "" for kind in _FIELDS)
-    surname = "".join(f"${groups[f'surname after {kind}']}" for kind, _ in _TITLED)
-    own = _FIELD.join("" if kind.startswith("given") else surname if kind == "surname" else f"${groups[kind]}"
-                      for kind in _FIELDS)
-    return "|".join(branches), f"{context}{_MARK}{given}{_MARK}{_MARK}{own}{_MARK}"
+    return "|".join(branches), context + _block({kind: f"${group}" for kind, group in groups.items()})
+
+
+def _block(values: dict[str, str]) -> str:
+    """A marked block with ``values`` in the fields of their kinds."""
+    return _MARK + _FIELD.join(values.get(kind, "") for kind in _FIELDS) + _MARK
 
 
 _PATTERN, _APART = _pattern()
-_NOTHING = _MARK + _FIELD * (len(_FIELDS) - 1) + _MARK
 _HINT = f"[@0-9=:]|{_MALE}|{_FEMALE}|{_EITHER}"  # no entity without one of these
+_NAMED = "|".join(_MARK + _FIELD * _FIELDS.index(kind) + rf"\p{{L}}" for kind, _ in _TITLED)
+
+
+def _words_apart(text: Column) -> Column:
+    """``text``, in which names are marked, with a block for each word of them and each capitalised word elsewhere."""
+    def apart(part: Column, at: Column) -> Column:
+        word = F.regexp_replace(part, rf"(?<![\p{{L}}\p{{M}}\p{{N}}])({_NAME})", _block({"word": "$1"}))
+        result = F.when(at % 2 == 0, word)
+        for kind, _ in _TITLED:
+            name = F.replace(part, F.lit(_FIELD), F.lit(""))
+            given = F.regexp_replace(name, rf"({_NAME})(?=.*\p{{Lu}})", _block({kind: "$1"}))
+            # the last word is the only one outside a block
+            whole = F.regexp_replace(given, rf"(?<![{_FIELD}\p{{L}}\p{{M}}])({_NAME})(?!.*\p{{Lu}})", _block({"surname": "$1"}))
+            result = result.when(part.rlike("^" + _FIELD * _FIELDS.index(kind) + r"\p{L}"), whole)
+        return result.otherwise(F.concat(F.lit(_MARK), part, F.lit(_MARK)))
+    return F.array_join(F.transform(F.split(text, _MARK), apart), "")
 
 
 def _marked(text: Column) -> Column:
     """``text`` with every entity in a marked block that tells its kind by the field it stands in."""
     clean = F.translate(text, _MARK + _FIELD, "")
-    apart = F.replace(F.regexp_replace(clean, _PATTERN, _APART), F.lit(_NOTHING), F.lit(""))
-    return F.when(text.rlike(_HINT), apart).otherwise(clean)
+    return F.when(text.rlike(_HINT), F.regexp_replace(clean, _PATTERN, _APART)).otherwise(clean)
+
+
+def _with_bare_names(mentions: DataFrame) -> DataFrame:
+    """``mentions`` whose words have the kind of the same name in their document, or null if there is none.
+
+    A word may have an s more than the name, as genitives do; ``ending`` holds it.
+    """
+    is_name = (F.col("kind") == "surname") | F.col("kind").startswith("given")
+    stem = F.when(is_name | (F.col("kind") == "word"), F.regexp_replace("canonical", "s$", ""))
+    same = Window.partitionBy("_row", "stem", F.when(F.col("stem").isNull(), F.col("at")))
+    names = F.collect_set(F.when(is_name, F.struct("canonical", "kind"))).over(same)
+    found = F.expr("""coalesce(
+        array_min(filter(names, x -> x.canonical = canonical)), array_min(filter(names, x -> x.canonical || 's' = canonical)))""")
+    bare = F.col("kind") == "word"
+    return (mentions.withColumn("stem", stem).withColumn("names", names).withColumn("name", found)
+            .select("_row", "at", "mention", F.when(bare, F.col("name.kind")).otherwise(F.col("kind")).alias("kind"),
+                    # words that are no names get a value of their own, so that a join spreads them
+                    F.when(~bare, F.col("canonical")).otherwise(F.coalesce("name.canonical", F.concat_ws(" ", "_row", "at")))
+                    .alias("canonical"),
+                    F.when(bare & (F.col("name.canonical") != F.col("canonical")), F.right("mention", F.lit(1)))
+                    .otherwise("").alias("ending")))
 
 
 _PLAIN = r"regexp_replace(mention, '[^\\p{L}\\p{N}]', '')"
@@ -114,7 +156,7 @@ def _canonical() -> Column:
     code = F.regexp_replace("mention", r"[^\p{L}\p{N}]", "")
     code = F.when(F.col("kind") == "phone", F.regexp_replace(F.regexp_replace("mention", _DIALLED_FIRST, ""), r"\D", "")) \
         .otherwise(code)
-    spelled = F.col("kind").isin("email", "ip", "surname") | F.col("kind").startswith("given")
+    spelled = F.col("kind").isin("email", "ip", "surname", "word") | F.col("kind").startswith("given")
     return F.lower(F.when(spelled, F.trim("mention")).otherwise(code))
 
 
@@ -205,8 +247,8 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 60) ->
 _CODE = f"if(kind = 'phone', left({_PLAIN}, length({_PLAIN}) - length(canonical)), '') || surrogate"
 _RENDERED = f"""case
     when kind in ('ip', 'email') then surrogate
-    when kind = 'surname' or kind like 'given%' then
-        if(upper(trim(mention)) = trim(mention), upper(surrogate), initcap(surrogate)) || if(mention like '% ', ' ', '')
+    when mention like '_.' then upper(left(surrogate, 1)) || '.'
+    when kind = 'surname' or kind like 'given%' then if(upper(mention) = mention, upper(surrogate), initcap(surrogate)) || ending
     else transform(array({_CODE}), code -> aggregate(split(mention, ''), named_struct('out', '', 'at', 1),
         (done, c) -> if(c rlike '[\\\\p{{L}}\\\\p{{N}}]', named_struct(
             'out', done.out || if(c rlike '\\\\p{{Lu}}', upper(substr(code, done.at, 1)), substr(code, done.at, 1)),
@@ -217,25 +259,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced, and ``n_entities``, how many there were.
 
     Detects e-mail and IP addresses, phone, card, account and tax numbers, secrets given
-    as name and value, and names after a form of address.  Other text stays as it is; a
+    as name and value, and names after a form of address, with all other places where the
+    document has a word of such a name.  Other text stays as it is; a
     null text stays null, with no entities.  Rows and their other columns are kept,
     repeated rows included; an existing column ``n_entities`` is replaced.
     """
     rows = docs.drop("n_entities")
-    marked = materialize(rows.withColumns({"text": _marked(F.col("text").cast("string")),
-                                           "_row": F.monotonically_increasing_id()}), "marked")
+    marked = rows.withColumns({"text": _marked(F.col("text").cast("string")), "_row": F.monotonically_increasing_id()})
+    marked = materialize(marked, "marked")
+    marked = marked.withColumn("text", F.when(F.col("text").rlike(_NAMED), _words_apart(F.col("text"))).otherwise(F.col("text")))
     found = F.col("text").contains(_MARK)
     mentions = (marked.where(found).select("_row", F.posexplode(F.split("text", _MARK)).alias("at", "block"))
                 .where("at % 2 = 1").withColumn("fields", F.split("block", _FIELD)))
     kind = F.element_at(F.lit(_FIELDS), F.array_position(F.transform("fields", lambda x: x != ""), True).cast("int"))
     mentions = (mentions.select("_row", "at", kind.alias("kind"), F.array_join("fields", "").alias("mention"))
                 .withColumn("canonical", _canonical()))
-    replaced = (mentions.join(assign_surrogates(mentions, key), ["kind", "canonical"])
-                .select("_row", F.struct("at", F.expr(_RENDERED).alias("value")).alias("item"))
-                .groupBy("_row").agg(F.sort_array(F.collect_list("item")).alias("_items")))
+    mentions = _with_bare_names(mentions)
+    assigned = assign_surrogates(mentions.where("kind is not null"), key)
+    value = F.when(F.col("surrogate").isNull(), F.col("mention")).otherwise(F.expr(_RENDERED))
+    replaced = (mentions.join(assigned, ["kind", "canonical"], "left")
+                .select("_row", "kind", F.struct("at", value.alias("value")).alias("item"))
+                .groupBy("_row").agg(F.sort_array(F.collect_list("item")).alias("_items"), F.count("kind").alias("_n")))
     whole = F.expr(f"""array_join(transform(split(text, '{_MARK}'),
         (part, i) -> if(i % 2 = 1, _items[cast((i - 1) / 2 as int)].value, part)), '')""")
     changed = (marked.where(found).join(replaced, "_row")
-               .withColumns({"text": whole, "n_entities": F.size("_items")}))
+               .withColumns({"text": whole, "n_entities": F.col("_n").cast("int")}))
     untouched = marked.where(F.coalesce(~found, F.lit(True))).withColumn("n_entities", F.lit(0))
     return changed.select(*rows.columns, "n_entities").unionByName(untouched.select(*rows.columns, "n_entities"))

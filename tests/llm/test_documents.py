@@ -156,6 +156,20 @@ def replaced(spark, texts: list[str]) -> list[str]:
     return [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
 
 
+def test_all_words_of_a_name_are_replaced_wherever_they_stand(spark):
+    # Made-up people
+    texts = ["Herr Müller kam. Später ging Müller, in Müllers Haus.", "Mr John Paul Smith met Smith and Dr. J. Smith, not Mr SMITH's dog",
+             "Mr O'Brien and O'Brien", "Frau von der Leyen, Herr Dr. Kohl", "Later Müller and Smith stay"]
+    found = replaced(spark, texts)
+    name = re.fullmatch(r"Herr (\w+) kam\. Später ging (\w+), in (\w+)s Haus\.", found[0])
+    assert name[1] == name[2] == name[3] != "Müller"
+    name = re.fullmatch(r"Mr (\w+) (\w+) (\w+) met (\w+) and Dr\. [A-Z]\. (\w+), not Mr ([A-Z]+)'s dog", found[1])
+    assert name[3] == name[4] == name[5] == name[6].capitalize() and not {"John", "Paul", "Smith"} & set(name.groups())
+    assert re.fullmatch(r"Mr (\w+) and \1", found[2])
+    assert re.fullmatch(r"Frau von der (?!Leyen)\w+, Herr Dr\. (?!Kohl)\w+", found[3])
+    assert found[4] == texts[4]
+
+
 def test_whole_secrets_are_replaced(spark):
     # Made-up secrets
     texts = ["password: P@ssw0rd!2024 is", "token=hunter22!x#9", 'secret: "two words, \\" quote" end', "api_key='k3y$$5678' end",
