@@ -46,8 +46,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences of 4096 tokens."""
-    return packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Where each piece of each document goes in training sequences of 4096 tokens, with the packed ids' checksum."""
+    packed = packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), with_ids=True)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cellarlens.llm import (language, packing, piece_codec, quality_rules, simhash, site_quality, surrogates,
                             toxicity)
 from cellarlens.llm.tokens import WordTokenizer
@@ -113,6 +114,13 @@ def test_packed_pieces_are_gapless_and_whole(spark):
         assert ids == tokenizer.whole(text[doc_id]) + (1).to_bytes(4, "little")
 
 
+def test_the_pipeline_ends_with_token_ids(spark):
+    rows = corpus_pipeline.packed(spark, odd_documents(spark, 5), "").collect()
+    tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    assert {r.doc_id: bytes(r.ids) for r in rows} == {
+        r.doc_id: tokenizer.whole(r.text or "") + (1).to_bytes(4, "little") for r in odd_documents(spark, 5).collect()}
+
+
 def test_word_tokenizer_equals_the_whole_tokenizer():
     tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
     texts = ["It's A.B, c--d 12x", "É́ İstanbul ΣΑΣ", "x<|endoftext|>y", "a\x1cb\x85c\xa0d", "½ ² _a_ ''s", "", "中文 字"]
