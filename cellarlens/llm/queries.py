@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellarlens.llm import (graph_search, language, packing, piece_codec, quality_rules, simhash, site_quality,
-                            surrogates, toxicity, warc)
+from cellarlens.llm import (centroids, graph_search, language, manifest, packing, piece_codec, quality_rules, sharding,
+                            simhash, site_quality, surrogates, toxicity, warc)
 from cellarlens.llm.folds import held_out
 from cellarlens.session import run_dir
 from cellarlens.sources.tables import read_table
@@ -93,3 +93,33 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = warc.archive_pages(pages, run_dir(spark, "archives"), datetime.now(timezone.utc))
     return history.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"), "url_key", "captured_at")
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard among 16 of nearly equal bytes, equal texts together, and its slot there."""
+    return sharding.shard_documents(read_table(spark, sf_dir, "documents"), shards=16) \
+        .withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle manifest, and whether its proof still holds.
+
+    To show what a proof detects, the texts of about a third of the documents are lower-cased
+    before they are checked.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = manifest.leaf_digest(*fields, F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"),
+                         F.when(changed, manifest.leaf_digest(*fields, lowered)).otherwise(leaf).alias("claimed"))
+    return (manifest.with_proofs(leaves, "lang", "doc_id")
+            .select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+                    manifest.folded(F.col("claimed"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable vector's cluster among eight, its distance, and the clusters' figures."""
+    return centroids.cluster(read_table(spark, sf_dir, "embeddings"), k=8, rounds=10)
