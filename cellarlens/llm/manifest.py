@@ -7,7 +7,8 @@ a single row with the digests beside its way up, and needs none of the other row
 
 On every level each node looks up its siblings by their computed places, in an equijoin of
 the level with itself.  The nodes in slot zero then emit their parents.  Proofs are put
-together from the top down: the nodes of a run share what lies above them.
+together from the top down: the nodes of a run share what lies above them.  Digests are
+hashed as hexadecimal text, but stored and shuffled as bytes, which are half as long.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cellarlens.llm.places import numbered
 from cellarlens.session import materialize
 
 ARITY = 8
-STEP = "array<struct<left:string,right:string>>"
+STEP = "array<struct<left:binary,right:binary>>"
 
 
 def digest(*parts: Column) -> Column:
@@ -32,6 +33,14 @@ def leaf_digest(*values: Column) -> Column:
     return digest(*(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts))
 
 
+def _text(digests: Column) -> Column:
+    return F.lower(F.hex(digests))
+
+
+def _joined(digests: Column) -> Column:
+    return F.aggregate(digests, F.lit(b""), lambda before, one: F.concat(before, one))
+
+
 def _run_places(place: Column, arity: int) -> Column:
     """The places of a node's siblings, found by XOR in pairs and by slot offsets in longer runs, and its own."""
     if arity == 2:
@@ -47,7 +56,7 @@ def _level(nodes: DataFrame, arity: int) -> DataFrame:
     run = F.sort_array(F.collect_list(F.struct("other", "digest"))).alias("run")
 
     def side(keep) -> Column:
-        return F.array_join(F.filter("run", keep)["digest"], "")
+        return _joined(F.filter("run", keep)["digest"])
 
     return (asking.join(beside, ["tree", "other"]).groupBy("tree", "place", "n").agg(run)
             .select("tree", "place", "n", F.filter("run", lambda node: node["other"] == F.col("place"))[0]["digest"].alias("digest"),
@@ -70,7 +79,7 @@ def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
         widest = -(-widest // arity)
         nodes = level.where(F.col("place") % arity == 0).select(
             "tree", F.floor(F.col("place") / arity).alias("place"), F.ceil(F.col("n") / arity).alias("n"),
-            digest(F.col("left"), F.col("digest"), F.col("right")).alias("digest"))
+            F.unhex(digest(_text(F.concat("left", "digest", "right")))).alias("digest"))
         roots = roots.union(nodes.where("n = 1").select("tree", F.lit(len(levels)), "digest"))
     return levels, roots
 
@@ -98,6 +107,9 @@ def _descend(levels: list[DataFrame], tops: DataFrame, arity: int) -> DataFrame:
 def with_proofs(leaves: DataFrame, partition: str, order: str, *, arity: int = ARITY) -> DataFrame:
     """``leaves`` with ``subroot`` (of their partition), ``root`` (of all) and ``path``, each leaf's proof.
 
+    A proof has one step per level, with the siblings' digests to the left and to the right
+    as bytes.
+
     ``leaves`` has a column ``leaf`` with each row's digest.  Rows stand by ``order`` within
     their value of ``partition``, and partitions by their value in byte order, null first.
     A partition's only leaf is its subroot, and the only subroot is the root.  Rows that are
@@ -105,22 +117,23 @@ def with_proofs(leaves: DataFrame, partition: str, order: str, *, arity: int = A
     no root and gives an empty result.  The columns ``tree`` and ``place`` are reserved.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(partition).cast("string")), F.lit(""))
-    placed = materialize(numbered(leaves.withColumn("tree", tree), "tree", order, "place"), "leaves")
-    levels, roots = _climb(placed.select("tree", "place", F.col("leaf").alias("digest")), arity)
+    digested = materialize(leaves.withColumn("tree", tree), "leaf-digests")
+    placed = materialize(numbered(digested, "tree", order, "place"), "leaves")
+    levels, roots = _climb(placed.select("tree", "place", F.unhex("leaf").alias("digest")), arity)
     subroots = materialize(numbered(roots.withColumn("all", F.lit("")), "all", "tree", "place"), "subroots")
     upper, top = _climb(subroots.select(F.col("all").alias("tree"), "place", "digest"), arity)
     whole = _descend(upper, top.select("tree", "height", F.array().cast(STEP).alias("path"), F.col("digest").alias("root")), arity)
     tops = subroots.join(whole.drop("tree"), "place").select(
-        "tree", "height", "path", F.col("digest").alias("subroot"), "root")
+        "tree", "height", "path", _text(F.col("digest")).alias("subroot"), _text(F.col("root")).alias("root"))
     return placed.join(_descend(levels, materialize(tops, "tree-tops"), arity), ["tree", "place"]).select(
         *leaves.columns, "subroot", "root", "path")
 
 
 def proof_digest(path: Column) -> Column:
     """One digest of all digests in a proof, from the leaf's siblings up, left to right."""
-    return F.sha2(F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), ""), 256)
+    return digest(_text(_joined(F.transform(path, lambda step: F.concat(step["left"], step["right"])))))
 
 
 def folded(leaf: Column, path: Column) -> Column:
     """The root that follows from a row's digest and its proof; equal to the known root if the row is unchanged."""
-    return F.aggregate(path, leaf, lambda below, step: digest(step["left"], below, step["right"]))
+    return F.aggregate(path, leaf, lambda below, step: digest(_text(step["left"]), below, _text(step["right"])))

@@ -125,7 +125,8 @@ def test_proofs_equal_a_plain_tree(spark, arity):
     for lang, above in zip(order, upper, strict=True):
         for (doc_id, leaf), path in zip(groups[lang].items(), trees[lang][1], strict=True):
             row = found[doc_id]
-            assert (row.leaf, row.subroot, row.root, [tuple(step) for step in row.path]) == (leaf, trees[lang][0], root, path + above)
+            steps = [(step.left.hex(), step.right.hex()) for step in row.path]
+            assert (row.leaf, row.subroot, row.root, steps) == (leaf, trees[lang][0], root, path + above)
 
 
 def test_a_changed_text_breaks_its_own_proof_only(spark, tmp_path):
