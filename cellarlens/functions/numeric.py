@@ -19,6 +19,23 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(to_double(num), to_double(den))
 
 
+def exact_total(c: Column | str) -> Column:
+    """The sum of doubles as a double, the same whatever order the rows come in.
+
+    Each value is taken to 15 decimal places, and those add up without rounding.  So equal
+    groups tie, which sums of doubles miss by a last digit.  For values below 10^20.
+    """
+    return F.sum(to_double(c).cast("decimal(38,15)")).cast("double")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """The plain mean of doubles, the same whatever order the rows come in, as ``exact_total``.
+
+    The division is decimal too, so that equal means tie whatever the number of rows.
+    """
+    return F.avg(to_double(c).cast("decimal(34,15)")).cast("double")
+
+
 def round_half_even(c: Column | str, places: int = 2) -> Column:
     """Round a double half-to-even on its decimal digits, as NumPy and pandas do.
 

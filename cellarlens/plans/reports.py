@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarlens.functions.labels import compact_amount
-from cellarlens.functions.numeric import safe_ratio
+from cellarlens.functions.numeric import exact_mean, exact_total, safe_ratio
 from cellarlens.operators.attach import attach_stats
 from cellarlens.operators.inference import mean_confidence_interval, welch_t_test
 from cellarlens.operators.profile import box_stats, density_curve, histogram
@@ -34,7 +34,7 @@ def brand_performance(rows: DataFrame) -> DataFrame:
     """Per description: total sales and the plain (unweighted) mean row margin."""
     return (_named(rows, "Description").groupBy("Description")
             .agg(F.sum("TotalSalesDollars").cast(WIDE_CENTS).alias("TotalSalesDollars"),
-                 F.avg("ProfitMargin").alias("ProfitMargin")))
+                 exact_mean("ProfitMargin").alias("ProfitMargin")))
 
 
 def promotion_candidates(rows: DataFrame, sales_q: float = 0.15,
@@ -79,7 +79,7 @@ def vendor_contribution(rows: DataFrame) -> DataFrame:
     vendors = (_named(rows, "VendorName").groupBy("VendorName")
                .agg(F.sum("TotalPurchasedDollars").cast(WIDE_CENTS).alias("TotalPurchasedDollars"),
                     F.sum("GrossProfit").cast(WIDE_CENTS).alias("GrossProfit"),
-                    F.avg(F.col("TotalSalesDollars").cast("double")).alias("MeanSalesDollars")))
+                    exact_mean("TotalSalesDollars").alias("MeanSalesDollars")))
     return share_of_total(vendors, "TotalPurchasedDollars", "PurchaseContribution")
 
 
@@ -119,7 +119,7 @@ def bulk_price_effect(rows: DataFrame) -> DataFrame:
     """Mean unit purchase price for small, medium and large purchased quantities."""
     return (with_order_size(rows).where(F.col("OrderSize").isNotNull())
             .groupBy("OrderSize", "ordinal")
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg("UnitPurchasePrice").alias("UnitPurchasePrice"))
+            .agg(F.count(F.lit(1)).alias("rows"), exact_mean("UnitPurchasePrice").alias("UnitPurchasePrice"))
             .select("OrderSize", F.col("ordinal").cast("int").alias("ordinal"), "rows",
                     "UnitPurchasePrice"))
 
@@ -135,7 +135,7 @@ def unit_price_box_by_order_size(rows: DataFrame) -> DataFrame:
 def slow_moving_vendors(rows: DataFrame, k: int = 10) -> DataFrame:
     """Vendors with the lowest mean turnover over their products turning under 1."""
     slow = _named(rows, "VendorName").where(F.col("StockTurnOver") < 1)
-    means = slow.groupBy("VendorName").agg(F.avg("StockTurnOver").alias("StockTurnOver"))
+    means = slow.groupBy("VendorName").agg(exact_mean("StockTurnOver").alias("StockTurnOver"))
     return smallest(means, "StockTurnOver", "VendorName", k).select(
         "VendorName", "StockTurnOver", F.col("rank").cast("int").alias("rank"))
 
@@ -149,14 +149,14 @@ def unsold_value() -> Column:
 
 def unsold_capital_by_vendor(rows: DataFrame, k: int = 10) -> DataFrame:
     per_vendor = (_named(rows, "VendorName").groupBy("VendorName")
-                  .agg(F.sum(unsold_value()).alias("UnsoldValue")))
+                  .agg(exact_total(unsold_value()).alias("UnsoldValue")))
     return largest(per_vendor, "UnsoldValue", "VendorName", k).select(
         "VendorName", "UnsoldValue", compact_amount("UnsoldValue").alias("UnsoldValue_label"),
         F.col("rank").cast("int").alias("rank"))
 
 
 def unsold_capital_total(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.sum(unsold_value()).alias("UnsoldValue"))
+    return rows.agg(exact_total(unsold_value()).alias("UnsoldValue"))
 
 
 def sales_cohorts(rows: DataFrame, low: float = 0.25, high: float = 0.75) -> DataFrame:

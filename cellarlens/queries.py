@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellarlens.plans import audits, exploration, inventory, profiling, reports
+from cellarlens.plans import answers, audits, costing, exploration, inventory, matching, profiling, reports, stock
 from cellarlens.plans.report_job import run_analysis_report
 from cellarlens.plans.summary import (
     profitable_rows, store_vendor_sales_summary, summary_from_tables, summary_raw)
@@ -93,6 +93,51 @@ def inventory_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
         "begin_inventory", "end_inventory", "store_sales")))
 
 
+def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing and surplus stock per store and product."""
+    return stock.stock_reconciliation(*(read_table(spark, base_dir, name) for name in (
+        "begin_inventory", "end_inventory", "purchases", "store_sales")))
+
+
+def reorder_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each store should reorder of each product."""
+    return stock.reorder_plan(*(read_table(spark, base_dir, name) for name in (
+        "end_inventory", "purchases", "store_sales")))
+
+
+def out_of_stock_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each store was out of each product."""
+    return stock.out_of_stock_days(*(read_table(spark, base_dir, name) for name in (
+        "begin_inventory", "purchases", "store_sales")))
+
+
+def stock_ageing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How old the closing stock is and what it cost."""
+    return stock.stock_ageing(read_table(spark, base_dir, "end_inventory"), read_table(spark, base_dir, "purchases"))
+
+
+# What goods cost, and whether invoices agree
+
+def monthly_cost_of_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly gross profit per vendor and product, charging the goods sold first in first out."""
+    return costing.monthly_cost_of_sales(read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "store_sales"))
+
+
+def landed_product_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each product costs per unit with its share of freight."""
+    return costing.landed_product_cost(read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "vendor_invoice"))
+
+
+def vendor_bulk_discounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """By how much each vendor's unit prices change when the quantity doubles."""
+    return costing.vendor_bulk_discounts(read_table(spark, base_dir, "purchases"))
+
+
+def invoice_purchase_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase order with its invoice, and whether the totals agree."""
+    return matching.invoice_purchase_match(read_table(spark, base_dir, "purchases"), read_table(spark, base_dir, "vendor_invoice"))
+
+
 def freight_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.freight_by_vendor(read_table(spark, base_dir, "vendor_invoice"))
 
@@ -168,6 +213,17 @@ def sign_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Business questions
 
+def stored_summary_answers(spark: SparkSession, base_dir: str, summary: str | None = None,
+                           questions: tuple[str, ...] = tuple(answers.QUESTIONS)) -> DataFrame:
+    """The answers to ``questions`` from the summary stored at ``summary``, as one long table.
+
+    Without ``summary`` (or one that the session names), the summary is first built from the
+    tables in ``base_dir`` and stored.
+    """
+    stored = spark.read.parquet(summary) if summary else _summary(spark, base_dir)
+    return answers.stored_answers(stored, questions)
+
+
 def promotion_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.promotion_candidates(_rows(spark, base_dir))
 

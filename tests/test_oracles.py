@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cellarlens import queries as q
-from cellarlens.plans import audits_sql, exploration_sql, inventory, profiling_sql, reports_sql, summary_sql
+from cellarlens.plans import (answers, audits_sql, costing_sql, exploration_sql, inventory, matching, profiling_sql,
+                              reports_sql, stock_sql, summary_sql)
 from cellarlens.sources import csv_lines_sql
 from tests.oracle import assert_same_rows
 
@@ -44,6 +45,15 @@ CASES = {
     "repeated_row_counts": (q.repeated_row_counts, audits_sql.REPEATED_ROW_COUNTS, 9),
     "vendor_freight_share": (q.vendor_freight_share, audits_sql.VENDOR_FREIGHT_SHARE, 9),
     "inventory_turnover": (q.inventory_turnover, inventory.INVENTORY_TURNOVER_SQL, 9),
+    "monthly_cost_of_sales": (q.monthly_cost_of_sales, costing_sql.MONTHLY_COST_OF_SALES, 9),
+    "landed_product_cost": (q.landed_product_cost, costing_sql.LANDED_PRODUCT_COST, 9),
+    "vendor_bulk_discounts": (q.vendor_bulk_discounts, costing_sql.VENDOR_BULK_DISCOUNTS, 6),
+    "invoice_purchase_match": (q.invoice_purchase_match, matching.INVOICE_PURCHASE_MATCH_SQL, 9),
+    "stock_reconciliation": (q.stock_reconciliation, stock_sql.STOCK_RECONCILIATION, 9),
+    "reorder_plan": (q.reorder_plan, stock_sql.REORDER_PLAN, 9),
+    "out_of_stock_days": (q.out_of_stock_days, stock_sql.OUT_OF_STOCK_DAYS, 9),
+    "stock_ageing": (q.stock_ageing, stock_sql.STOCK_AGEING, 9),
+    "stored_summary_answers": (q.stored_summary_answers, answers.STORED_ANSWERS_SQL, 7),
     "freight_by_vendor": (q.freight_by_vendor, audits_sql.FREIGHT_BY_VENDOR, 9),
     "purchase_line_audit": (q.purchase_line_audit, audits_sql.PURCHASE_LINE_AUDIT, 9),
     "sales_without_purchases": (q.sales_without_purchases, audits_sql.SALES_WITHOUT_PURCHASES, 9),
