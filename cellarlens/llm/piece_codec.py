@@ -20,14 +20,15 @@ from functools import lru_cache
 from zlib import crc32
 
 import pandas as pd
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cellarlens.llm.word_memo import WordMemo
 
 _SPACE = "▁"
-_NEVER = float("-inf")
-_WORDS = re.compile(r" *[^ ]+| +$")
+_NEVER, _EVER = float("-inf"), float("inf")
+_WORDS = re.compile("▁*[^▁]+|▁+$")
 
 
 class PieceCodec:
@@ -44,10 +45,13 @@ class PieceCodec:
         self.ids = {names[i]: i for i in normal}
         self.scores = {names[i]: model.get_score(i) for i in normal}
         self.longest = max(map(len, self.ids))
-        # the longest piece that ends in given three characters
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[-3:]] = max(len(piece), self.reach.get(piece[-3:], 0))
+        self.block = 4 * self.longest
+        self.pieces = Automaton()
+        known = {character for piece in self.ids for character in piece}
+        for piece in known.union(self.ids):
+            self.pieces.add_word(piece, piece)
+        self.is_plain = re.compile(f"▁?[{''.join(filter(str.isalpha, known))}]+").fullmatch
+        self.pieces.make_automaton()
         self.joined = {piece[i:i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.octets = [b""] * size
         for piece, i in self.ids.items():
@@ -55,12 +59,19 @@ class PieceCodec:
         for value, i in self.byte_ids.items():
             self.octets[i] = bytes([value])
         self.neighbours = lru_cache(maxsize=300_000)(self._neighbours)
-        self.stretches = WordMemo(lambda part: array("I", self.search(part)).tobytes())
+        self.endings = WordMemo(lambda piece: self._edge(piece, -1))
+        self.beginnings = WordMemo(lambda piece: self._edge(piece, 0))
+        self.piece_ids = WordMemo(self._piece_ids)
         self.words = WordMemo(self._word)
 
     def _merged(self, text: str) -> list[str]:
         """What the model makes of a short text: the best-scored pair is joined first, the leftmost of equals."""
+        return self._merges(text)[-1][1]
+
+    def _merges(self, text: str) -> list[tuple[float, list[str]]]:
+        """The parts of a short text after every step of joining it, each with the score of that step."""
         parts, score = list(text), self.scores.get
+        steps = [(_EVER, parts)]
         while True:
             best, at = _NEVER, 0
             for i in range(1, len(parts)):
@@ -68,35 +79,71 @@ class PieceCodec:
                 if found > best:
                     best, at = found, i
             if not at:
-                return parts
-            parts[at - 1:at + 1] = [parts[at - 1] + parts[at]]
+                return steps
+            parts = [*parts[:at - 1], parts[at - 1] + parts[at], *parts[at + 1:]]
+            steps.append((best, parts))
+
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
+        """The parts that stand at one side (0 or -1) of ``piece`` while it is joined, and the score that ends each.
+
+        None if the scores of its steps don't fall, so that they don't tell the order of steps.
+        """
+        steps = self._merges(piece)
+        scores = [score for score, _ in steps]
+        if len(steps[-1][1]) > 1 or any(after > before for before, after in zip(scores, scores[1:])):
+            return None
+        edge = [(before[side], score) for (_, before), (score, after) in zip(steps, steps[1:]) if before[side] != after[side]]
+        return [*edge, (piece, _NEVER)]
 
     def _neighbours(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == ([left, right] if left else [right])
-
-    def _piece_ids(self, piece: str) -> Iterable[int]:
+        """Whether the model leaves two pieces apart when it joins their characters.
+
+        Each piece is joined as it would be alone, best score first, unless a part at the end
+        of one and a part at the start of the other make a better piece.  Only the parts that
+        meet at the seam at the same time have to be compared.
+        """
+        if not left:
+            return self._merged(right) == [right]
+        if (ours := self.endings[left]) is None or (theirs := self.beginnings[right]) is None:
+            return self._merged(left + right) == [left, right]
+        score, i, k = self.scores.get, 0, 0
+        while True:
+            (end, own), (start, other) = ours[i], theirs[k]
+            across = score(end + start, _NEVER)
+            if own >= other:
+                if across > own:
+                    return False
+                if own == _NEVER:
+                    return True
+                i += 1
+            elif across >= other:
+                return False
+            else:
+                k += 1
+
+    def _piece_ids(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
-        return (known,) if known is not None else [self.byte_ids[x] for x in piece.encode("utf-8", "replace")]
-
-    def search(self, characters: Iterable[str]) -> Iterator[int]:
-        """The ids of a stream of characters (spaces as ``▁``), each given out once no later character can change it."""
-        ids, neighbours, reach = self.ids, self.neighbours, self.reach
-        window, base = "", 0  # characters from position base on; everything before is given out
-        last = {0: ""}  # position: the piece that ends there on the best path
-        for character in characters:
-            window += character
-            size = len(window)
-            for start in range(max(0, size - reach.get(window[-3:], 2)), size):
-                piece = window[start:]
-                if (piece in ids or start == size - 1) and neighbours(last[base + start], piece):
-                    last[base + size] = piece
-                    break
-            if len(window) >= 4 * self.longest:
-                common = self._converged(last, base, base + size)
+        return [known] if known is not None else [self.byte_ids[x] for x in piece.encode("utf-8", "replace")]
+
+    def search(self, text: str) -> Iterator[int]:
+        """The ids of a text with ``▁`` for spaces, each given out once no later character can change it.
+
+        The text is taken in blocks of a few piece lengths.  After each block, the pieces
+        before the boundary on which all surviving paths converge are given out and forgotten.
+        """
+        matches, neighbours = self.pieces.iter(""), self.neighbours
+        last, done, base = {0: ""}, 0, 0  # position: the piece that ends there on the best path
+        for start in range(0, len(text), self.block):
+            matches.set(text[start:start + self.block])
+            for end, piece in matches:  # at each position the longest piece comes first
+                if end >= done and neighbours(last[end + 1 - len(piece)], piece):
+                    done = end + 1
+                    last[done] = piece
+            if start + self.block < len(text):
+                common = self._converged(last, base, done)
                 yield from self._path(last, base, common)
-                window, last = window[common - base:], {at: p for at, p in last.items() if at >= common}
-                base = common
-        yield from self._path(last, base, base + len(window))
+                last, base = {at: piece for at, piece in last.items() if at >= common}, common
+        yield from self._path(last, base, done)
 
     def _converged(self, last: dict[int, str], base: int, end: int) -> int:
         """The latest boundary on the paths of all positions at which a later piece can start."""
@@ -107,23 +154,28 @@ class PieceCodec:
             live.add(max(base, furthest - len(last[furthest])))
         return live.pop()
 
-    def _path(self, last: dict[int, str], base: int, end: int) -> Iterator[int]:
-        pieces = []
+    def _path(self, last: dict[int, str], base: int, end: int) -> list[int]:
+        ids = []
         while end > base:
-            pieces.append(last[end])
-            end -= len(last[end])
-        for piece in reversed(pieces):
-            yield from self._piece_ids(piece)
-
-    def _word(self, word: str) -> bytes:
-        """The ids of a word and the spaces before it, stretch by stretch."""
-        text = word.replace(" ", _SPACE)
-        cuts = [0, *(i for i in range(1, len(text)) if text[i - 1:i + 1] not in self.joined), len(text)]
-        return b"".join(self.stretches[text[a:b]] for a, b in zip(cuts, cuts[1:]))
+            piece = last[end]
+            end -= len(piece)
+            ids[:0] = self.piece_ids[piece]
+        return ids
+
+    def _word(self, text: str) -> bytes:
+        """The ids of a word and the spaces before it, cut where no piece spans the boundary."""
+        if not self.is_plain(text):
+            joined = self.joined
+            cuts = [0, *(i for i in range(1, len(text)) if text[i - 1:i + 1] not in joined), len(text)]
+            if len(cuts) > 2:
+                return b"".join(self.words[text[a:b]] for a, b in zip(cuts, cuts[1:]))
+            if len(text) == 1:
+                return array("I", self._piece_ids(text)).tobytes()
+        return array("I", self.search(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers; an empty text has none."""
-        return b"".join(map(self.words.__getitem__, _WORDS.findall(" " + text.replace(_SPACE, " ")))) if text else b""
+        return b"".join(map(self.words.__getitem__, _WORDS.findall(_SPACE + text.replace(" ", _SPACE)))) if text else b""
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.octets.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")[1:]

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from functools import lru_cache
 
 import pytest
 import xxhash
+from hypothesis import given, strategies as st
 
 import corpus_pipeline
 from cellarlens.llm import (language, packing, piece_codec, quality_rules, simhash, site_quality, surrogates,
@@ -127,6 +129,14 @@ def test_word_tokenizer_equals_the_whole_tokenizer():
     assert list(tokenizer.encode(texts)) == [tokenizer.whole(text) for text in texts]
 
 
+@lru_cache
+def piece_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer_file("piece_bpe_32k.model")
+    return SentencePieceProcessor(model_file=path), piece_codec.PieceCodec(path)
+
+
 def test_pieces_equal_the_library_and_come_back(spark):
     from sentencepiece import SentencePieceProcessor
 
@@ -135,12 +145,36 @@ def test_pieces_equal_the_library_and_come_back(spark):
     for text in ["", " ", "a  b   c ", "Hello world.\n\tÉtude 中文 😀", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 9, "▁ x"]:
         ids = memoryview(codec.encode(text)).cast("I").tolist()
         assert ids == library.encode(text)
-        assert list(codec.search("▁" + text.replace(" ", "▁"))) == ids or not text
     docs = odd_documents(spark)
     back = piece_codec.decode(piece_codec.encode(docs, path), path).collect()
     assert Counter((r.doc_id, r.text) for r in back) == Counter((r.doc_id, r.text) for r in docs.collect())
 
 
+@given(st.text(st.sampled_from("aeionrst  .,'-_▁\t\n1é世界\U0001f600ÿŹ"), max_size=60) | st.text(max_size=30))
+def test_any_text_has_the_library_ids(text):
+    library, codec = piece_library()
+    assert memoryview(codec.encode(text)).cast("I").tolist() == library.encode(text)
+
+
+def test_ids_are_given_out_while_the_text_goes_on():
+    library, codec = piece_library()
+    text = "the paths of ordinary words converge at every space " * 40
+    read, seen = [], []
+
+    class Watched(str):
+        def __getitem__(self, part):
+            read.append(part.stop)
+            return str.__getitem__(self, part)
+
+    for token in codec.search(Watched("▁" + text.replace(" ", "▁"))):
+        seen.append((token, read[-1]))
+    assert [token for token, _ in seen] == library.encode(text)
+    given_out = 0
+    for token, at in seen:
+        given_out += len(library.id_to_piece(token))
+        assert at - given_out < 2 * codec.block
+
+
 def test_surrogates_keep_kind_form_and_reference(spark):
     # Made-up people, numbers and secrets
     docs = spark.createDataFrame([
