@@ -14,11 +14,13 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from cellarlens.llm.places import numbered
 from cellarlens.llm.tokens import WordTokenizer
 from cellarlens.session import materialize
 
+_FRAME = 1 << 22  # bytes of token ids that a task gives out at once
 PLAN_COLUMNS = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 
 
@@ -31,18 +33,23 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
     ``with_ids`` also ``ids``, those bytes.  Null and empty texts are ``end_id`` alone.
     """
     end = end_id.to_bytes(4, "little")
+    columns = [id_col, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             texts = [text or "" for text in batch["text"]]
             for key, ids in zip(batch[id_col], tokenizer.encode(texts), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))
-            yield pd.DataFrame(rows, columns=[id_col, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids])
+                size += len(ids)
+                if size >= _FRAME:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     rows = docs.select(id_col, F.col("text").cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
@@ -90,42 +97,34 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int
     return rows
 
 
-def _ranked(pieces: DataFrame, id_col: str, buckets: int) -> DataFrame:
-    """``pieces`` with ``rank``, from 0, among those of the same length.
-
-    Each length is ranked in ``buckets`` parts that start where the parts before end, so
-    no task has to order all pieces of a common length.
-    """
-    split = pieces.withColumn("bucket", F.pmod(F.xxhash64(id_col, "piece"), F.lit(buckets)))
-    sizes = split.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy(id_col, "piece"))
-    return (split.withColumn("rank", within - 1).join(starts, ["length", "bucket"])
-            .withColumn("rank", F.col("rank") + F.col("first")).drop("bucket", "first"))
-
-
-def pack(pieces: DataFrame, *, id_col: str = "doc_id", capacity: int = 4096, buckets: int = 256) -> DataFrame:
+def pack(pieces: DataFrame, *, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each goes, gapless from offset 0.
 
-    ``pieces`` needs ``id_col``, ``piece`` and ``length`` (1 to ``capacity``) and is read
-    more than once.  The counts per length, at most ``capacity`` rows, are planned on the
-    driver, and the plan is broadcast; its size depends on ``capacity`` alone.  Repeated
-    rows each get a place of their own.
+    ``pieces`` needs ``length`` (1 to ``capacity``); other columns are kept.  They are stored
+    once.  Ranking and planning then read only each piece's number and length, and the rest
+    of a piece, its token ids included, moves once, to meet its place.
+
+    The counts per length, at most ``capacity`` rows, are planned on the driver, and the
+    plan is broadcast; its size depends on ``capacity`` alone.  Repeated rows each get a
+    place of their own.
     """
     spark = pieces.sparkSession
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    stored = materialize(pieces.withColumn("row_", F.monotonically_increasing_id()), "pieces")
+    counts = {row["length"]: row["count"] for row in stored.groupBy("length").count().collect()}
     planned = spark.createDataFrame(plan(counts, capacity), PLAN_COLUMNS)
     place = F.col("rank") - F.col("first_rank")
-    return (_ranked(pieces, id_col, buckets).join(F.broadcast(planned), "length")
-            .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-            .select(*pieces.columns,
-                    (F.col("first_sequence") + F.floor(place / F.col("per_sequence"))).cast("long").alias("sequence_id"),
-                    (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset")))
+    places = (numbered(stored.select("row_", "length"), "length", "row_", "rank").join(F.broadcast(planned), "length")
+              .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
+              .select("row_", (F.col("first_sequence") + F.floor(place / F.col("per_sequence"))).cast("long").alias("sequence_id"),
+                      (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset")))
+    return stored.join(places, "row_").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", capacity: int = 4096,
                    end_id: int = 1, with_ids: bool = False) -> DataFrame:
-    """Tokenize, cut and pack whole documents; texts are tokenized once and the pieces stored."""
-    pieces = token_pieces(docs, tokenizer_path, id_col=id_col, capacity=capacity, end_id=end_id, with_ids=with_ids)
-    return pack(materialize(pieces, "pieces"), id_col=id_col, capacity=capacity)
+    """Tokenize, cut and pack whole documents; texts are tokenized once and the pieces stored.
+
+    Only ``id_col`` and ``text`` are read, whatever the other columns are called.
+    """
+    return pack(token_pieces(docs, tokenizer_path, id_col=id_col, capacity=capacity, end_id=end_id, with_ids=with_ids),
+                capacity=capacity)

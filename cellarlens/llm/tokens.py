@@ -17,7 +17,7 @@ from cellarlens.llm.word_memo import WordMemo
 _OTHER_CHARACTER = re.compile("[^\t\n\r\x20-\x7e¡-±´-¸º»¿-ÿ]")
 # The tokenizer's own split pattern: contractions, runs of letters, single digits, runs of the rest
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-_BLOCK = 1 << 22  # characters taken apart at once
+_BLOCK = 1 << 20  # characters taken apart at once
 
 
 def _byte_letters() -> list[str]:
