@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from cellarlens.functions.text import is_blank, strip_text
 from cellarlens.schemas import CSV_PURCHASE_FIELDS
@@ -97,16 +98,16 @@ def _typed(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return value, raw.isNotNull() & value.isNull()
 
 
-def parse_purchase_lines(lines: DataFrame) -> DataFrame:
+def parse_purchase_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line with its typed fields, a ``bad`` flag and a ``reason``.
 
     A field that is empty, NA, N/A or NULL after trimming outer white space is NULL;
     other text is kept trimmed, inner spaces and case untouched.  A line is bad when
     its field count differs from its header's or a present field fails its type, or when text follows a closing quote.
-    Columns missing from a file's header are NULL.
+    Columns missing from a file's header are NULL.  ``headers`` (as ``file_headers`` gives
+    them) is for lines whose headers came earlier; without it, ``lines`` holds them.
     """
-    headers = file_headers(lines)
-    data = (lines.join(headers, "file_name", "inner")
+    data = (lines.join(file_headers(lines) if headers is None else headers, "file_name", "inner")
             .where((F.col("line_no") > F.col("header_line_no")) & ~is_blank("line"))
             .select("file_name", "line_no", "line", "header", "header_fields",
                     _fields(F.col("line")).alias("_fields"),
@@ -196,24 +197,32 @@ def load_purchase_lines(lines: DataFrame, table: str, quarantine: str,
     return LoadReport(table=table, quarantine=quarantine, per_file=per_file)
 
 
-def split_file_text(files: DataFrame, name_col: str = "file_name",
-                    text_col: str = "value", arrived_col: str | None = None) -> DataFrame:
-    """Whole-file text rows to one row per line with 1-based line numbers."""
-    arrived = [F.col(arrived_col).alias("arrived_at")] if arrived_col else []
-    return (files.select(F.col(name_col).alias("file_name"), *arrived,
-                         F.posexplode(F.split(F.col(text_col), "\r?\n", -1)).alias("_pos", "line"))
-            .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-                    *(["arrived_at"] if arrived_col else []), "line"))
+def text_rows(reader: DataFrameReader | DataStreamReader, folder: str, glob: str = "*.csv") -> DataFrame:
+    """The text lines of a folder's files, each with the split of its file that it was read from."""
+    return reader.option("pathGlobFilter", glob).format("text").load(folder).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"))
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Lines as ``text_rows`` gives them, numbered from 1 within their file.
+
+    A large file is read in many splits at once.  A split's lines come in order, so its first
+    line's running id and the line counts of the splits before it give every line's number:
+    one small row per split is joined back, and no file passes through one task.
+    """
+    counted = rows.withColumn("id", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (counted.groupBy("file_name", "split").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+              .select("file_name", "split", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
+    return counted.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "arrived_at", "line")
 
 
 def read_landed_lines(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Lines of the CSV files in a landing folder, numbered per file.
 
-    Each file is read whole (``wholetext``) so its lines keep their order and
-    numbers; the file's modification time stands for its arrival time.
+    The file's modification time stands for its arrival time.
     """
-    files = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                     .alias("arrived_at"), "value"))
-    return split_file_text(files, arrived_col="arrived_at")
+    return number_lines(text_rows(spark.read, folder, glob))

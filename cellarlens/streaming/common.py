@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from cellarlens.sources.csv_lines import text_rows
+
 # Landed data is picked up every 15 minutes when the job runs continuously.
 DEFAULT_INTERVAL = "15 minutes"
 
@@ -28,19 +29,14 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.load(folder)
 
 
-def landed_files_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """New text files in a landing folder, one row per whole file.
+def landed_text_stream(spark: SparkSession, folder: str, glob: str = "*.csv",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of new text files in a landing folder, with the split each was read from.
 
-    Columns: file_name, arrived_at (the file's modification time), value (its text).
     The file source's checkpoint lists every file taken, so each is read once
     across restarts.
     """
-    reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("pathGlobFilter", glob))
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        "value")
+    return text_rows(reader, folder, glob)

@@ -28,6 +28,15 @@ def test_read_csv_quotes_and_null_tokens(spark, scratch_dir):
     assert [(r.name, r.qty) for r in rows] == [('x "y", z', None), ("plain", 3)]
 
 
+def test_read_csv_binds_each_files_own_header(spark, scratch_dir):
+    # Made-up price lists with two column orders, a missing column and missing-value tokens.
+    write(scratch_dir, "a.csv", "P,V,D\n1,100,2024-01-02\nN/A,101,NULL\n")
+    write(scratch_dir, "b.csv", "V,P\n200,2\n201,9999999999\n")
+    found = read_csv(spark, f"{scratch_dir}/*.csv")
+    assert dict(found.dtypes) == {"P": "bigint", "V": "int", "D": "date"}
+    assert sorted((r.V, r.P) for r in found.collect()) == [(100, 1), (101, None), (200, 2), (201, 9999999999)]
+
+
 def test_csv_file_counts_include_empty_files(spark, scratch_dir):
     # Made-up files for the test: data with a blank line, a header only, a non-CSV file.
     write(scratch_dir, "two.csv", "a,b\n1,2\n\n3,4\n")

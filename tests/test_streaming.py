@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarlens.plans.summary import summary_from_tables
-from cellarlens.sources.csv_lines import typed_purchase_rows
+from cellarlens.sources.csv_lines import read_landed_lines, typed_purchase_rows
 from cellarlens.streaming.common import parquet_stream
 from cellarlens.streaming.invoice_upsert import read_current_invoices, upsert_batch
 from cellarlens.streaming.purchase_ingest import ingest_batch, read_ingested, start_purchase_ingest
@@ -58,13 +58,42 @@ def test_ingest_takes_each_file_once_across_restarts(spark, scratch_dir):
 
 
 def test_ingest_replay_replaces_its_batch(spark, scratch_dir):
-    files = spark.createDataFrame([("a.csv", None, FILE_A)],
-                                  "file_name string, arrived_at timestamp_ntz, value string")
+    lines = numbered(spark, "a.csv", FILE_A)
     for _ in range(2):
-        ingest_batch(files, 0, f"{scratch_dir}/t", f"{scratch_dir}/q")
+        ingest_batch(lines, 0, f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/h")
     assert read_ingested(spark, f"{scratch_dir}/t").count() == 1
 
 
+def numbered(spark, name, text):
+    return spark.createDataFrame([(name, i + 1, line) for i, line in enumerate(text.split("\n"))],
+                                 "file_name string, line_no bigint, line string")
+
+
+def test_a_file_spread_over_batches_and_splits_loads_the_same_rows(spark, scratch_dir):
+    # Made-up purchases: one file of a few thousand lines, some of them bad or blank
+    body = "".join(f"{i},{'' if i % 7 else 'x'},{i % 50},2.50,{'many' if i % 90 == 0 else i % 9},2024-01-0{1 + i % 9}\n"
+                   + "\n" * (i % 400 == 0) for i in range(1, 3000))
+    text = "VendorNumber,VendorName,Brand,PurchasePrice,Quantity,PurchaseDate\n" + body
+    lines = numbered(spark, "long.csv", text).union(numbered(spark, "b.csv", FILE_B))
+    expected = sorted(map(tuple, typed_purchase_rows(lines).collect()))
+    for batch_id, (first, last) in enumerate([(1, 700), (701, 2000), (2001, 9999), (2001, 9999)]):
+        ingest_batch(lines.where(F.col("line_no").between(first, last)), min(batch_id, 2),
+                     f"{scratch_dir}/t", f"{scratch_dir}/q", f"{scratch_dir}/h")
+    assert sorted(map(tuple, read_ingested(spark, f"{scratch_dir}/t").collect())) == expected
+
+    write(f"{scratch_dir}/landing", "long.csv", text)
+    write(f"{scratch_dir}/landing", "b.csv", FILE_B)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        landed = read_landed_lines(spark, f"{scratch_dir}/landing")
+        assert sorted(map(tuple, typed_purchase_rows(landed).collect())) == expected
+        start_purchase_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/t2", f"{scratch_dir}/q2",
+                              f"{scratch_dir}/c2", available_now=True).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, read_ingested(spark, f"{scratch_dir}/t2").collect())) == expected
+
+
 def test_stream_parse_equals_batch_parse(spark):
     lines = spark.createDataFrame(
         [("b.csv", i + 1, line) for i, line in enumerate(FILE_B.split("\n"))],
