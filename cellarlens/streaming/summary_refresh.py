@@ -12,6 +12,9 @@ slot N mod 2.  A replayed batch N therefore re-reads the intact sums of batch N
 and replaces its own output instead of adding to it, and storage stays at two
 copies however long the stream runs.  Each slot records the batch that wrote it,
 and a batch that finds any other predecessor fails instead of merging wrong sums.
+
+Each batch stores the summary as a new version (``cellarlens.sources.versions``), so a
+reader sees the summary before or after a refresh, never a mix.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cellarlens.plans.summary import list_prices, summary_clean, summary_from_totals
 from cellarlens.schemas import MONEY, PURCHASE_GRAIN
+from cellarlens.sources.versions import drop_oldest, write_version
 from cellarlens.streaming.common import with_trigger
 
 STATE_KEYS = ["kind", *PURCHASE_GRAIN]
@@ -102,14 +106,14 @@ def _previous_sums(spark: SparkSession, state: str, batch_id: int) -> DataFrame
 
 
 def refresh_batch(facts: DataFrame, batch_id: int, purchase_prices: DataFrame,
-                  state: str, summary: str) -> None:
-    """Fold one micro-batch into the running sums and rewrite the summary."""
+                  state: str, summary: str) -> str:
+    """Fold one micro-batch into the running sums and store the summary's new version; returns its folder."""
     spark = facts.sparkSession
     merged = merge_sums(_previous_sums(spark, state, batch_id), partial_sums(facts))
     merged.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite") \
         .parquet(_slot(state, batch_id))
     current = spark.read.parquet(_slot(state, batch_id)).drop("_batch")
-    summary_from_sums(current, purchase_prices).write.mode("overwrite").parquet(summary)
+    return write_version(summary_from_sums(current, purchase_prices), summary, batch_id)
 
 
 def start_summary_refresh(purchases: DataFrame, store_sales: DataFrame,
@@ -119,11 +123,17 @@ def start_summary_refresh(purchases: DataFrame, store_sales: DataFrame,
     """Start the refresh over three fact streams and a static price list.
 
     ``state`` and ``checkpoint`` belong together: the running-sum slots are chosen by
-    batch id, and a new checkpoint starts the ids again from 0.
+    batch id, and a new checkpoint starts the ids again from 0.  Read the summary with
+    ``read_version``; of the versions that a run writes, the last few are kept.
     """
     facts = fact_stream(purchases, store_sales, vendor_invoice)
+    written: list[str] = []
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        written.append(refresh_batch(batch, batch_id, purchase_prices, state, summary))
+        drop_oldest(batch.sparkSession, written)
+
     writer = (facts.writeStream.queryName("summary_refresh")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: refresh_batch(
-                  df, batch_id, purchase_prices, state, summary)))
+              .foreachBatch(run))
     return with_trigger(writer, available_now).start()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarlens.plans.summary import summary_from_tables
 from cellarlens.sources.csv_lines import read_landed_lines, typed_purchase_rows
+from cellarlens.sources.versions import drop_oldest, read_version, write_version
 from cellarlens.streaming.common import parquet_stream
 from cellarlens.streaming.invoice_upsert import read_current_invoices, upsert_batch
 from cellarlens.streaming.purchase_ingest import ingest_batch, read_ingested, start_purchase_ingest
@@ -113,7 +114,7 @@ def test_summary_refresh_equals_rebuild_for_any_split_and_replay(spark, scratch_
         if batch_id == 1:
             refresh_batch(part, batch_id, tables["purchase_prices"], state, summary)
     want = summary_from_tables(tables).toPandas()
-    got = spark.read.parquet(summary).toPandas()
+    got = read_version(spark, summary).toPandas()
     assert normalise(got) == normalise(want)
 
 
@@ -128,7 +129,7 @@ def test_summary_refresh_stream_restart(spark, scratch_dir):
                               tables["purchase_prices"], f"{scratch_dir}/state",
                               f"{scratch_dir}/summary", f"{scratch_dir}/ckpt",
                               available_now=True).awaitTermination()
-    got = spark.read.parquet(f"{scratch_dir}/summary").toPandas()
+    got = read_version(spark, f"{scratch_dir}/summary").toPandas()
     assert normalise(got) == normalise(summary_from_tables(tables).toPandas())
 
 
@@ -151,6 +152,23 @@ def test_invoice_upsert_keeps_latest_and_ignores_replays(spark, scratch_dir):
     assert got == {(1, 7): D("1.5000"), (2, 8): D("2.0000")}
 
 
+def test_readers_see_whole_versions(spark, scratch_dir):
+    table = f"{scratch_dir}/table"
+    with pytest.raises(FileNotFoundError):
+        read_version(spark, table)
+    written = [write_version(spark.range(10), table, 1)]
+    before = read_version(spark, table)
+    # A write that has not committed has files but no mark
+    os.makedirs(f"{table}/version-{2:012d}-1")
+    spark.range(3).coalesce(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .mode("append").parquet(f"{table}/version-{2:012d}-1")
+    assert read_version(spark, table).count() == 10
+    written += [write_version(spark.range(n), table, 2) for n in (20, 30)]
+    assert (before.count(), read_version(spark, table).count()) == (10, 30)
+    drop_oldest(spark, written, keep=1)
+    assert len(written) == 1 and len(os.listdir(table)) == 2 and read_version(spark, table).count() == 30
+
+
 def test_summary_refresh_rejects_a_gap_in_batches(spark, scratch_dir):
     tables = fixture_tables(spark)
     facts = fact_stream(tables["purchases"], tables["store_sales"], tables["vendor_invoice"])
