@@ -40,10 +40,12 @@ class SmallWorldGraph:
         single = points.astype(np.float32)
         norms = np.einsum("ij,ij->i", single, single)
         levels = np.minimum(np.random.default_rng(seed).geometric(1 - 1 / width, n) - 1, 6)
-        links = np.full((int(levels.max()) + 1, n, 2 * width), -1, dtype=np.int32)
+        links = np.full((int(levels.max()) + 1, n, 2 * width + 1), -1, dtype=np.int32)
         for level in range(len(links)):
             members = np.flatnonzero(levels >= level)
-            cls._link(single, norms, members, links[level], width, candidates)
+            cls._link(single, norms, members, links[level, :, :-1], width, candidates)
+        # One more link leads around all points, as pruning may leave a point that none links to
+        links[0, :, -1] = (np.arange(n) + 1) % n
         return cls(points, links, int(levels.argmax()))
 
     @classmethod
@@ -200,8 +202,10 @@ def _search_shard(row, k: int, effort: int) -> pd.DataFrame:
         vector = np.asarray(query["vector"], dtype=float)
         if len(vector) != row.dim:
             continue
-        near = graph.search(vector, k + 1, max(effort, k + 1))
+        near = graph.search(vector, max(effort, k + 1), max(effort, k + 1))
         scores = np.sqrt(((points[near] - vector) ** 2).sum(axis=1))
+        tied = scores <= np.sort(scores)[:k + 1][-1]  # all that tie with the last place, for ids to decide
+        near, scores = near[tied], scores[tied]
         hits = [(score, other) for score, at in zip(scores.tolist(), near.tolist())
                 for other in ids[starts[at]:starts[at + 1]][:k + 1].tolist() if other != query["id"]]
         found += [(query["id"], other, score) for score, other in sorted(hits)[:k]]

@@ -30,6 +30,14 @@ def test_neighbours_recall_copies_and_unusable_vectors(spark):
     assert graph_search.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_equal_distances_go_to_the_smaller_ids(spark):
+    around = np.ones(64) + np.eye(64)
+    rows = [(0, [1.0] * 64)] + [(1 + i * 37 % 64, point.tolist()) for i, point in enumerate(around)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = graph_search.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in found] == [(i, 1.0) for i in range(1, 11)]
+
+
 @given(st.lists(st.lists(st.integers(0, 9)), max_size=9))
 def test_loser_tree_merges_sorted_runs(runs):
     keyed = [[(x, r, i) for i, x in enumerate(sorted(run))] for r, run in enumerate(runs)]
