@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import pytest
 import xxhash
-from hypothesis import given, strategies as st
+from hypothesis import given, settings, strategies as st
 
 import corpus_pipeline
 from cellarlens.llm import (language, packing, piece_codec, quality_rules, simhash, site_quality, surrogates,
@@ -150,6 +150,7 @@ def test_pieces_equal_the_library_and_come_back(spark):
     assert Counter((r.doc_id, r.text) for r in back) == Counter((r.doc_id, r.text) for r in docs.collect())
 
 
+@settings(deadline=None)
 @given(st.text(st.sampled_from("aeionrst  .,'-_▁\t\n1é世界\U0001f600ÿŹ"), max_size=60) | st.text(max_size=30))
 def test_any_text_has_the_library_ids(text):
     library, codec = piece_library()

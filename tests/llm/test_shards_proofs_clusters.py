@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, strategies as st
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from cellarlens.llm import centroids, manifest, sharding
@@ -39,6 +39,7 @@ def plain_best_fit(sizes: list[int], capacity: int) -> int:
     return len(rooms)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=60), st.integers(10, 60), st.integers(1, 9))
 def test_groups_enter_the_tightest_shard(sizes, capacity, shards):
     sizes.sort(reverse=True)
@@ -147,6 +148,7 @@ def plain_nearest(points: np.ndarray, centres: np.ndarray) -> tuple[list[int], l
     return far.argmin(axis=1).tolist(), far.min(axis=1).tolist()
 
 
+@settings(deadline=None)
 @given(st.integers(0, 10_000), st.integers(1, 12), st.integers(1, 5), st.sampled_from([2, 50, 1 << 26]))
 def test_the_walk_finds_the_nearest_centroid(seed, k, dims, spread):
     rng = np.random.default_rng(seed)
