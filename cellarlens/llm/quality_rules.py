@@ -27,20 +27,18 @@ def _let(value: str, name: str, body: str) -> str:
 
 def _same(other: str) -> str:
     """Whether window ``x`` has the words of window ``other``; the hashes are compared first."""
-    words = " and ".join(f"get(words, cast(x & {_AT} as int) + {k}) = get(words, cast({other} & {_AT} as int) + {k})"
-                         for k in range(3))
-    return f"coalesce((x ^ {other}) & ~{_AT} = 0 and {words}, false)"
+    words = " and ".join(f"get(words, x.at + {k}) = get(words, {other}.at + {k})" for k in range(3))
+    return f"coalesce(x.hash = {other}.hash and {words}, false)"
 
 
-# Words in windows of three words that occur twice or more.  Each window is one number, its
-# hash above its position; sorting brings equal windows together.  The positions of those
+# Words in windows of three words that occur twice or more.  Sorting windows by
+# their hashes brings equal ones together.  The positions of those
 # with an equal neighbour then cover min(3, gap to the next) words each.
-_AT = f"{(1 << 24) - 1}L"
 _REPEATED_WORDS = _let(
     "sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), "
-    f"(w, i) -> (xxhash64(w, get(words, i + 1), get(words, i + 2)) & ~{_AT}) | i))", "windows",
+    "(w, i) -> named_struct('hash', xxhash64(w, get(words, i + 1), get(words, i + 2)), 'at', i)))", "windows",
     _let(f"sort_array(transform(filter(windows, (x, i) -> {_same('get(windows, i - 1)')} "
-         f"or {_same('get(windows, i + 1)')}), x -> x & {_AT}))", "found",
+         f"or {_same('get(windows, i + 1)')}), x -> x.at))", "found",
          "aggregate(transform(found, (at, i) -> least(3, coalesce(get(found, i + 1) - at, 3))), 0L, (a, b) -> a + b)"))
 
 _STATISTICS = _let(_WORDS, "words", f"""named_struct(
@@ -77,12 +75,14 @@ _BINS_PER_DOUBLING = 8
 def _transformed(stats: DataFrame, groups: list[str], prior_words: int = 100) -> DataFrame:
     """``stats`` with the columns of ``_FLOORS``, each of about equal spread for short and long texts.
 
-    The mean word length is drawn towards the group's by ``prior_words`` words of that length.
+    ``word_length`` is by how much words are longer than usual in the group, drawn towards 0
+    by ``prior_words`` words of usual length, so that languages can be compared with each other.
     """
-    usual = stats.groupBy(*groups).agg((F.sum("word_chars") / F.sum("n_words")).alias("usual"))
+    usual = materialize(stats.groupBy(*groups).agg(
+        F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5, 200).alias("usual")), "usual")
     return stats.join(usual, groups, "left").select(
         *stats.columns,
-        ((F.col("word_chars") + prior_words * F.col("usual")) / (F.col("n_words") + prior_words)).alias("word_length"),
+        ((F.col("word_chars") - F.col("n_words") * F.col("usual")) / (F.col("n_words") + prior_words)).alias("word_length"),
         F.log1p(10 * F.col("n_symbols") / F.col("n_words")).alias("symbols"),
         F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("repeated_words"),
         F.log1p(F.col("n_dup_lines").cast("double")).alias("repeated_lines"))
@@ -100,16 +100,19 @@ def _factored(centres: DataFrame, groups: list[str]) -> DataFrame:
     return centres.select(*groups, *[f"m_{i}" for i in range(len(_NAMES))], *[f"l_{i}_{j}" for i, j in _PAIRS])
 
 
-def _with_distance(rows: DataFrame, centres: DataFrame, groups: list[str], how: str = "inner") -> DataFrame:
-    """``rows`` with ``distance``, the squared Mahalanobis distance to their group's centre."""
-    joined = rows.join(centres, groups, how)
+def _with_distance(rows: DataFrame, centres: DataFrame, groups: list[str]) -> DataFrame:
+    """``rows`` with ``distance``, the squared Mahalanobis distance to their group's centre.
+
+    If a group has centres from several starts, each row comes once for each ``start``.
+    """
+    joined = rows.join(centres, groups)
     for i, name in enumerate(_NAMES):
         rest = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
             rest = rest - F.col(f"l_{i}_{k}") * F.col(f"z_{k}")
         joined = joined.withColumn(f"z_{i}", rest / F.col(f"l_{i}_{i}"))
     distance = sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(_NAMES))), F.lit(0.0))
-    return joined.select(*rows.columns, distance.alias("distance"))
+    return joined.select(*rows.columns, "start", distance.alias("distance"))
 
 
 def _consistency(share: float) -> float:
@@ -121,23 +124,46 @@ def _consistency(share: float) -> float:
     return share / (1 - exp(-low / 2) * (1 + low / 2 + low * low / 8))
 
 
-def _start(rows: DataFrame, groups: list[str]) -> DataFrame:
-    """First centres: medians, with the quartiles' distance as spread and no correlation."""
+def _starts(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """First centres: medians, with the quartiles' distance as spread and three guesses at the correlations.
+
+    These are none, those of values drawn in towards the median (by tanh), and those of
+    directions from the median.  Outliers have little say in any of them.
+    """
+    places = range(len(_NAMES))
     quartiles = rows.groupBy(*groups).agg(*[
         F.percentile_approx(name, [0.25, 0.5, 0.75], 200).alias(f"q_{i}") for i, name in enumerate(_NAMES)])
-    return _factored(quartiles.select(*groups, *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(_NAMES))], *[
-        (F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, 2) + _FLOORS[_NAMES[i]] ** 2 if i == j
-         else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in _PAIRS]), groups)
+    middle = materialize(quartiles.select(*groups, *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in places], *[
+        F.sqrt(F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, 2) + _FLOORS[_NAMES[i]] ** 2).alias(f"s_{i}")
+        for i in places]), "quartiles")
+    z = [(F.col(name) - F.col(f"m_{i}")) / F.col(f"s_{i}") for i, name in enumerate(_NAMES)]
+    length = F.greatest(F.sqrt(sum((x * x for x in z), F.lit(0.0))), F.lit(1e-9))
+    drawn_in = {"none": None, "tanh": [F.tanh(x) for x in z], "direction": [x / length for x in z]}
+    moments = rows.join(middle, groups).groupBy(*groups).agg(*[
+        F.avg(x[i] * x[j]).alias(f"{name}_{i}_{j}") for name, x in drawn_in.items() if x for i, j in _PAIRS])
+
+    def covariance(name: str, i: int, j: int):
+        spread = F.col(f"s_{i}") * F.col(f"s_{j}")
+        if i == j or name == "none":
+            return spread if i == j else F.lit(0.0)
+        both = F.sqrt(F.col(f"{name}_{i}_{i}") * F.col(f"{name}_{j}_{j}"))
+        return F.when(both > 0, spread * F.col(f"{name}_{i}_{j}") / both).otherwise(0.0)
+
+    starts = F.array(*[F.struct(F.lit(name).alias("start"), *[covariance(name, i, j).alias(f"c_{i}_{j}") for i, j in _PAIRS])
+                       for name in drawn_in])
+    return _factored(middle.join(moments, groups).select(*groups, *[f"m_{i}" for i in places], F.inline(starts)),
+                     [*groups, "start"])
 
 
 def _concentrated(rows: DataFrame, centres: DataFrame, groups: list[str], share: float) -> DataFrame:
-    """One concentration step: mean and covariance of the ``share`` of each group nearest to its centre.
+    """One concentration step for each start: mean and covariance of the ``share`` of each group nearest to its centre.
 
     Counts and moments are summed per group and distance class, so the nearest documents
     are found from a few hundred rows per group, and a hot group is summed where it lies.
     """
     x = [F.col(name) for name in _NAMES]
-    classes = (_with_distance(rows, centres, groups)
+    distances, groups = _with_distance(rows, centres, groups), [*groups, "start"]
+    classes = (distances
                .withColumn("class", F.floor(_BINS_PER_DOUBLING * F.log2(1 + F.col("distance"))))
                .groupBy(*groups, "class")
                .agg(F.count("*").alias("n"), *[F.sum(x[i]).alias(f"s_{i}") for i in range(len(x))],
@@ -153,16 +179,36 @@ def _concentrated(rows: DataFrame, centres: DataFrame, groups: list[str], share:
         + (_FLOORS[_NAMES[i]] ** 2 if i == j else 0.0) for i, j in _PAIRS}), groups)
 
 
+def robust_centres(rows: DataFrame, groups: list[str], share: float, steps: int) -> DataFrame:
+    """The centre of each group by the minimum covariance determinant.
+
+    Of the results of all starts, each after ``steps`` concentration steps, the one whose
+    covariance has the smallest determinant is taken.  Centres are stored after each step:
+    there are three per group, and Spark then knows whether they can be broadcast, so that
+    a hot group needn't move to meet its centre.
+    """
+    centres = materialize(_starts(rows, groups), "centres")
+    for _ in range(steps):
+        centres = materialize(_concentrated(rows, centres, groups, share), "centres")
+    log_determinant = sum((F.log(f"l_{i}_{i}") for i in range(len(_NAMES))), F.lit(0.0))
+    found = [name for name in centres.columns if name not in groups]
+    return materialize(centres.groupBy(*groups).agg(F.min_by(F.struct(*found), F.struct(log_determinant, F.col("start"))).alias("best"))
+                       .select(*groups, "best.*"), "centres")
+
+
+_FEW = "\0few"
+
+
 def _peers(passed: DataFrame, groups: list[str], min_group: int) -> DataFrame:
     """For each group, the value of its last column under which it is compared.
 
     That is its own where it has ``min_group`` rows, one for all small groups that agree in
-    the other columns where those have as many together, and null otherwise.
+    the other columns where those have as many together, and ``_FEW`` otherwise.
     """
     small = F.when(F.col("count") < min_group, F.lit("\0small")).otherwise(F.col(groups[-1]))
     together = F.sum("count").over(Window.partitionBy(*groups[:-1], "peers"))
     return (passed.groupBy(*groups).count().withColumn("peers", small).withColumn("together", together)
-            .select(*groups, F.when(F.col("together") >= min_group, F.col("peers")).alias("peers")))
+            .select(*groups, "count", F.when(F.col("together") >= min_group, F.col("peers")).otherwise(_FEW).alias("peers")))
 
 
 def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", group_cols: tuple[str, ...] = ("lang", "source"),
@@ -176,7 +222,9 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", group_cols: tup
     less than once in a billion.  Null is a language or source like any other.  Groups of
     fewer than ``min_group`` documents that pass the base rules say too little about what
     is usual, so they are taken together, those of a language as one group; if that is
-    still too small, ``distance`` is null and the base rules decide.  Repeated rows each
+    still too small, they are compared with the documents of all languages.  Only where
+    these are under ``min_group`` in the whole table is there nothing to compare with:
+    ``distance`` is null and the base rules decide.  Repeated rows each
     get a verdict; other columns are ignored, whatever their names.
     """
     groups = [f"group_{i}" for i in range(len(group_cols))]
@@ -184,12 +232,22 @@ def quality_verdicts(docs: DataFrame, *, id_col: str = "doc_id", group_cols: tup
     stats = materialize(text_statistics(docs.select(F.col(id_col), *named, "text")), "statistics")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     passed = stats.where(~failed)
-    rows = materialize(_transformed(passed.join(_peers(passed, groups, min_group), groups)
-                                    .withColumn(groups[-1], F.col("peers")).drop("peers"), groups), "transformed")
-    centres = _start(rows, groups)
-    for _ in range(steps):
-        centres = _concentrated(rows, centres, groups, inner_share)
-    result = _with_distance(rows, centres, groups, "left").select(*stats.columns, "distance")
+    peers = materialize(_peers(passed, groups, min_group), "peers")
+    grouped = passed.join(peers.drop("count"), groups).withColumn(groups[-1], F.col("peers")).drop("peers")
+    rows = materialize(_transformed(grouped, groups), "transformed")
+
+    def compared(asked: DataFrame, others: DataFrame) -> DataFrame:
+        return _with_distance(asked, robust_centres(others, groups, inner_share, steps), groups) \
+            .select(*stats.columns, "distance")
+
+    few = F.col(groups[-1]) == _FEW
+    result = compared(rows.where(~few), rows.where(~few))
+    total, rest = peers.agg(F.sum("count"), F.count_if(F.col("peers") == _FEW)).first()
+    if rest and total >= min_group:
+        one_group = {group: F.lit("") for group in groups}
+        result = result.unionByName(compared(rows.where(few).withColumns(one_group), rows.withColumns(one_group)))
+    elif rest:
+        result = result.unionByName(rows.where(few).select(*stats.columns, F.lit(None).cast("double").alias("distance")))
     others = stats.where(failed).withColumn("distance", F.lit(None).cast("double"))
     return result.unionByName(others).select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
