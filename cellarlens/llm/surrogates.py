@@ -53,7 +53,8 @@ _KINDS = {
              rf"|(?<![\w+/.-])(?:{_NATIONAL})(?![\w-])"
              r"|(?<!\w)(?:\+\d(?:[ ./-]?\d){7,13}|(?:\+|00)[1-9]\d{0,2} ?(?:\(0\)|[ /-])(?:[ ./-]?\d){7,12})(?!\w)",
 }
-_TITLED = [("given_male", _MALE), ("given_female", _FEMALE), ("given_either", _EITHER)]
+# In order of preference: where a document gives one name several titles, a clear one tells more.
+_TITLED = [("given_female", _FEMALE), ("given_male", _MALE), ("given_open", _EITHER)]
 # "word" is a capitalised word that may be a name found elsewhere in its document
 _FIELDS = [*_KINDS, *(kind for kind, _ in _TITLED), "surname", "word"]
 
@@ -129,6 +130,7 @@ def _marked(text: Column) -> Column:
 def _with_bare_names(mentions: DataFrame) -> DataFrame:
     """``mentions`` whose words have the kind of the same name in their document, or null if there is none.
 
+    A given name after a title for either gender has the gender that the document tells elsewhere.
     A word may have an s more than the name, as genitives do; ``ending`` holds it.
     """
     is_name = (F.col("kind") == "surname") | F.col("kind").startswith("given")
@@ -137,9 +139,10 @@ def _with_bare_names(mentions: DataFrame) -> DataFrame:
     names = F.collect_set(F.when(is_name, F.struct("canonical", "kind"))).over(same)
     found = F.expr("""coalesce(
         array_min(filter(names, x -> x.canonical = canonical)), array_min(filter(names, x -> x.canonical || 's' = canonical)))""")
-    bare = F.col("kind") == "word"
+    bare, is_open = F.col("kind") == "word", F.col("kind") == "given_open"
+    told = F.expr("array_min(filter(names, x -> x.canonical = canonical)).kind")  # the kinds' order is that of _TITLED
     return (mentions.withColumn("stem", stem).withColumn("names", names).withColumn("name", found)
-            .select("_row", "at", "mention", F.when(bare, F.col("name.kind")).otherwise(F.col("kind")).alias("kind"),
+            .select("_row", "at", "mention", F.when(bare, F.col("name.kind")).when(is_open, told).otherwise(F.col("kind")).alias("kind"),
                     # words that are no names get a value of their own, so that a join spreads them
                     F.when(~bare, F.col("canonical")).otherwise(F.coalesce("name.canonical", F.concat_ws(" ", "_row", "at")))
                     .alias("canonical"),
@@ -198,14 +201,15 @@ _IBAN = """concat(left(code, 2), lpad(cast(98 - aggregate(split(concat(substr(co
 def _candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     """``entities`` with the surrogate that ``key`` gives each at this attempt.
 
-    Later attempts also make names and addresses longer, so that they never run out.
+    Later attempts also make names and addresses longer, so that they never run out, and
+    take network addresses from outside the reserved range.
     """
     syllables = _by_script(_SYLLABLES)
     more = "".join(f" || {_pick(syllables, str(i + 4))}" for i in range(attempt))
     names = {who: _by_script({script: lists[who] for script, lists in _GIVEN.items()}) for who in ("male", "female")}
     given = " ".join(f"when kind = 'given_{who}' then {_pick(names[listed], '0')}{more}"
-                     for who, listed in (("male", "male"), ("female", "female"), ("either", "female")))
-    number = [_number(str(i)) for i in range(4)]
+                     for who, listed in (("male", "male"), ("female", "female"), ("open", "female")))
+    number, first = [_number(str(i)) for i in range(4)], 240 if attempt < 4 else 1
     return (entities
             .withColumn("digest", F.sha2(F.concat_ws("\1", F.lit(key), "kind", "canonical", F.lit(attempt)), 512))
             .withColumn("letters", F.expr(_by_script(_LETTERS)))
@@ -216,7 +220,7 @@ def _candidates(entities: DataFrame, key: str, attempt: int) -> DataFrame:
                 {given}
                 when kind = 'surname' then {_pick(syllables, '1')} || {_pick(syllables, '2')} || {_pick(syllables, '3')}{more}
                 when kind = 'email' then code{more} || '@example.' || if(canonical rlike '[.](net|org)$', right(canonical, 3), 'com')
-                when kind = 'ip' then concat_ws('.', 240 + {number[0]} % 15, {number[1]}, {number[2]}, {number[3]})
+                when kind = 'ip' then concat_ws('.', {first} + {number[0]} % {15 if attempt < 4 else 223}, {number[1]}, {number[2]}, {number[3]})
                 when kind = 'card' then {_CARD} when kind = 'iban' then {_IBAN} else code end""")))
             .select("kind", "canonical", "surrogate"))
 
@@ -226,20 +230,30 @@ def assign_surrogates(entities: DataFrame, key: str, max_attempts: int = 60) ->
 
     A surrogate that another entity has or that is an entity itself is tried again with
     the next attempt's digest, until all differ; nearly always the first attempt does.
+    No two names share one, given names and surnames alike.  A given name whose gender no
+    title in its document tells is the person of that name elsewhere, if there is one.
     """
-    entities = materialize(entities.select("kind", "canonical").distinct(), "entities")
-    pending, taken = entities, entities.select("kind", F.col("canonical").alias("surrogate"))
+    def space(kind: str) -> Column:
+        return F.when((F.col(kind) == "surname") | F.col(kind).startswith("given"), "name").otherwise(F.col(kind))
+
+    clear = F.min(F.when(F.col("kind").isin("given_female", "given_male"), F.col("kind"))).over(Window.partitionBy("canonical"))
+    entities = materialize(entities.select("kind", "canonical").distinct().withColumn(
+        "known_as", F.when(F.col("kind") == "given_open", F.coalesce(clear, "kind")).otherwise(F.col("kind"))), "entities")
+    pending = entities.select(F.col("known_as").alias("kind"), "canonical").distinct()
+    taken = entities.select(space("kind").alias("space"), F.col("canonical").alias("surrogate")).distinct()
     done = None
     for attempt in range(max_attempts):
-        first = Window.partitionBy("kind", "surrogate").orderBy("canonical")
-        found = materialize(_candidates(pending, key, attempt).join(taken, ["kind", "surrogate"], "left_anti")
+        first = Window.partitionBy("space", "surrogate").orderBy("canonical", "kind")
+        found = materialize(_candidates(pending, key, attempt).withColumn("space", space("kind"))
+                            .join(taken, ["space", "surrogate"], "left_anti")
                             .withColumn("n", F.row_number().over(first)).where("n = 1")
-                            .select("kind", "canonical", "surrogate"), "surrogates")
+                            .select("kind", "canonical", "surrogate", "space"), "surrogates")
         done = found if done is None else done.unionByName(found)
         pending = pending.join(found, ["kind", "canonical"], "left_anti")
         if pending.isEmpty():
-            return done
-        taken = taken.unionByName(found.select("kind", "surrogate"))
+            return (entities.join(done.select(F.col("kind").alias("known_as"), "canonical", "surrogate"), ["known_as", "canonical"])
+                    .select("kind", "canonical", "surrogate"))
+        taken = taken.unionByName(found.select("space", "surrogate"))
     raise ValueError(f"{max_attempts} attempts left entities without a surrogate of their own")
 
 
@@ -262,11 +276,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     as name and value, and names after a form of address, with all other places where the
     document has a word of such a name.  Other text stays as it is; a
     null text stays null, with no entities.  Rows and their other columns are kept,
-    repeated rows included; an existing column ``n_entities`` is replaced.
+    repeated rows included, whatever the columns' names; an existing column ``n_entities``
+    is replaced.
     """
-    rows = docs.drop("n_entities")
-    marked = rows.withColumns({"text": _marked(F.col("text").cast("string")), "_row": F.monotonically_increasing_id()})
-    marked = materialize(marked, "marked")
+    kept = [name for name in docs.columns if name.lower() not in ("text", "n_entities")]
+    # Kept columns get numbers for names, so that theirs can't clash with those used here
+    rows = docs.select(*[F.col(f"`{name}`").alias(f"kept_{i}") for i, name in enumerate(kept)],
+                       _marked(F.col("text").cast("string")).alias("text"), F.monotonically_increasing_id().alias("_row"))
+    marked = materialize(rows, "marked")
     marked = marked.withColumn("text", F.when(F.col("text").rlike(_NAMED), _words_apart(F.col("text"))).otherwise(F.col("text")))
     found = F.col("text").contains(_MARK)
     mentions = (marked.where(found).select("_row", F.posexplode(F.split("text", _MARK)).alias("at", "block"))
@@ -285,4 +302,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     changed = (marked.where(found).join(replaced, "_row")
                .withColumns({"text": whole, "n_entities": F.col("_n").cast("int")}))
     untouched = marked.where(F.coalesce(~found, F.lit(True))).withColumn("n_entities", F.lit(0))
-    return changed.select(*rows.columns, "n_entities").unionByName(untouched.select(*rows.columns, "n_entities"))
+    names = {name: f"kept_{i}" for i, name in enumerate(kept)}
+    result = [F.col(names.get(name, "text")).alias(name) for name in docs.columns if name.lower() != "n_entities"]
+    return changed.select(*result, "n_entities").unionByName(untouched.select(*result, "n_entities"))
