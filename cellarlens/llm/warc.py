@@ -60,14 +60,15 @@ def _record(page, date: str) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, archived_at: datetime, *, id_col: str = "page_id",
-                   min_revisit_bytes: int = 1_000, records_per_file: int = 20_000) -> None:
+                   min_revisit_bytes: int = 1_000, file_bytes: int = 32 << 20) -> None:
     """Write one record per row of ``pages`` (``id_col``, ``url``, ``html``) as gzipped WARC files in a new ``folder``.
 
     The payload is the html in UTF-8, empty where null.  Of the pages with equal payloads
     of at least ``min_revisit_bytes``, the one with the largest id is the response and
     the others revisit it.  Each record is compressed by itself, so readers can seek to
-    it.  Spark's text writer stores the files, on any file system it knows: records end
-    in the zero byte that it puts between lines.
+    it.  A file ends with the record that takes it to ``file_bytes``, so that readers can
+    hold one whole; no record is spread over two.  Spark's text writer stores the files, on
+    any file system it knows: records end in the zero byte that it puts after lines.
     """
     rows = pages.select(id_col, F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
@@ -82,17 +83,21 @@ def write_archives(pages: DataFrame, folder: str, archived_at: datetime, *, id_c
     date = archived_at.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        members, size = [], 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                members = []
-                for page in batch.iloc[start:start + 500].itertuples():
-                    record = _record(page, date)
-                    members += [gzip.compress(record[i:i + _MEMBER], 6, mtime=0)[:-1]
-                                for i in range(0, len(record), _MEMBER)]
-                yield pd.DataFrame({"member": members})
-
-    (records.mapInPandas(compress, "member binary").select(F.col("member").cast("string").alias("value"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(folder))
+            for page in batch.itertuples():
+                record = _record(page, date)
+                for start in range(0, len(record), _MEMBER):
+                    members.append(gzip.compress(record[start:start + _MEMBER], 6, mtime=0)[:-1])
+                    size += len(members[-1]) + 1
+                if size >= file_bytes:
+                    yield pd.DataFrame({"archive": [b"\0".join(members)]})
+                    members, size = [], 0
+        if members:
+            yield pd.DataFrame({"archive": [b"\0".join(members)]})
+
+    (records.mapInPandas(compress, "archive binary").select(F.col("archive").cast("string").alias("value"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(folder))
 
 
 def read_records(archive: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:

@@ -60,3 +60,15 @@ def test_archives_return_pages_and_refer_to_copies(spark, scratch_dir):
             archive.seek(row.offset)
             assert gzip.decompress(archive.read(row.length)).startswith(b"WARC/1.1\r\n")
     assert warc.archive_pages(pages.limit(0), f"{scratch_dir}/none", datetime(2024, 5, 6)).count() == 0
+
+
+def test_archives_are_cut_by_bytes_between_records(spark, scratch_dir):
+    rng = np.random.default_rng(5)
+    rows = [(i, f"http://a.org/{i}", rng.bytes(3000).hex()) for i in range(60)] + [(60, "http://a.org/big", rng.bytes(1 << 24).hex())]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = warc.archive_pages(pages, f"{scratch_dir}/warc", datetime(2024, 5, 6), file_bytes=20_000).collect()
+    assert {int(r.record_id): r.payload_bytes for r in found} == {i: len(html) for i, _, html in rows}
+    ends: dict[str, list[int]] = {}
+    for row in found:
+        ends.setdefault(row.archive, []).append(row.offset)
+    assert len(ends) > 5 and all(max(starts) < 20_000 for starts in ends.values())
