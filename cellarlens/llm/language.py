@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cellarlens.llm.folds import bounded_sample
+from cellarlens.llm.folds import bounded_sample, sampling_shares
 from cellarlens.llm.ngrams import GramHasher
 
 UNKNOWN = "und"
@@ -91,7 +91,7 @@ def train(labelled: DataFrame, *, id_col: str = "doc_id", docs_per_language: int
     every text is then ``und``.
     """
     rows = labelled.select(id_col, "text", "lang").where("text is not null and lang is not null")
-    counts = (bounded_sample(rows, "lang", docs_per_language, id_col).select("text", "lang")
+    counts = (bounded_sample(rows, "lang", sampling_shares(rows, "lang", docs_per_language), id_col).select("text", "lang")
               .mapInPandas(_count_grams(sizes), "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     ranked = counts.withColumn("rank", F.row_number().over(

@@ -75,9 +75,17 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def site_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality by its own text and its site's record, learnt without the held-out third's labels."""
-    return site_quality.site_quality(read_table(spark, sf_dir, "documents"),
-                                     read_table(spark, sf_dir, "labels").where(~held_out()))
+    """The quality of every page and document by its own text and its site's record.
+
+    A page belongs to its URL's host and folder.  Documents have no URL, so the record of
+    their source is used.  Labels of the held-out third of documents are not learnt from.
+    """
+    pages = site_quality.page_texts(read_table(spark, sf_dir, "pages"))
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", F.concat(F.lit("source "), F.coalesce("source", F.lit(""))).alias("host"), F.lit("").alias("path"), "text")
+    return site_quality.site_quality(docs.unionByName(pages, allowMissingColumns=True),
+                                     read_table(spark, sf_dir, "labels").where(~held_out()),
+                                     also=("page_id", "host", "path"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

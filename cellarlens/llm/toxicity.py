@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, functions as F
 
-from cellarlens.llm.folds import bounded_sample
+from cellarlens.llm.folds import bounded_sample, log_odds_shift, sampling_shares
 from cellarlens.llm.ngrams import GramHasher
 from cellarlens.session import materialize
 
@@ -87,11 +87,13 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", per_lab
 
     Uses about ``per_label`` documents of each label and at most ``max_grams`` n-grams,
     so the model and the rows it is fitted on have a fixed size; the sampled labels are
-    broadcast for the same reason.  Rows without text or label are ignored.  If one of
+    broadcast for the same reason.  Scores are probabilities among all labelled documents,
+    whatever share of each label was sampled.  Rows without text or label are ignored.  If one of
     the two labels is missing, the model scores every text by the labels' mean.
     """
     known = labels.select(id_col, F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    chosen = bounded_sample(known, "toxic", per_label, id_col)
+    shares = sampling_shares(known, "toxic", per_label)
+    chosen, shift = bounded_sample(known, "toxic", shares, id_col), log_odds_shift(shares)
     sample = (docs.select(id_col, "text").where("text is not null")
               .join(F.broadcast(chosen), id_col).select("text", "toxic").repartition(tasks).persist())
     try:
@@ -100,7 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", per_lab
         share = sample.agg(F.avg("toxic")).first()[0]
         if share in (None, 0.0, 1.0) or not len(grams):
             p = min(max(share or 0.0, 1e-6), 1 - 1e-6)
-            return ToxicityModel(grams[:0], ratio[:0], float(np.log(p / (1 - p))), sizes)
+            return ToxicityModel(grams[:0], ratio[:0], float(np.log(p / (1 - p))) - shift, sizes)
 
         def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             grams_of = _Grams(sizes, grams)
@@ -113,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", per_lab
         rows = (materialize(sample.mapInPandas(features, "toxic int, places array<int>"), "features")
                 .select(F.col("toxic").cast("double").alias("label"), scaled("places").alias("features")))
         fitted = LogisticRegression(maxIter=60, regParam=1e-5, standardization=False).fit(rows)
-        return ToxicityModel(grams, fitted.coefficients.toArray() * ratio, float(fitted.intercept), sizes)
+        return ToxicityModel(grams, fitted.coefficients.toArray() * ratio, float(fitted.intercept) - shift, sizes)
     finally:
         sample.unpersist()
 

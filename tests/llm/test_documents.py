@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from hypothesis import given, settings, strategies as st
@@ -246,6 +249,38 @@ def test_colliding_entities_get_surrogates_of_their_own(spark):
     assert len(found) == len({r.surrogate for r in found}) == 60
 
 
+def test_a_person_keeps_one_name_under_any_title(spark):
+    # Made-up people
+    found = replaced(spark, ["Mr John Smith called. Dr John Smith answered, John too.", "Prof John Smith", "Dr Ann Lee and Mrs Ann Lee"])
+    name = re.fullmatch(r"Mr (\w+) (\w+) called\. Dr \1 \2 answered, \1 too\.", found[0])
+    assert found[1] == f"Prof {name[1]} {name[2]}"
+    assert any(name[1].startswith(male) for male in surrogates._GIVEN["latin"]["male"].split())
+    ann = re.fullmatch(r"Dr (\w+) (\w+) and Mrs \1 \2", found[2])
+    assert any(ann[1].startswith(female) for female in surrogates._GIVEN["latin"]["female"].split())
+
+
+def test_names_differ_under_all_titles(spark):
+    kinds = ["given_male", "given_female", "given_open", "surname"]
+    names = spark.createDataFrame([(kinds[i % 4], f"name{i}") for i in range(120)], "kind string, canonical string")
+    found = surrogates.assign_surrogates(names, "key").collect()
+    assert len(found) == len({r.surrogate for r in found}) == 120
+
+
+def test_addresses_go_on_where_the_reserved_ones_end(spark):
+    address = spark.createDataFrame([("ip", "10.1.2.3")], "kind string, canonical string")
+    first, later = (surrogates._candidates(address, "key", attempt).first().surrogate for attempt in (0, 9))
+    assert int(first.split(".")[0]) >= 240 > int(later.split(".")[0]) > 0
+
+
+def test_any_column_name_is_kept(spark):
+    # A made-up address
+    columns = ["text", "_row", "_items", "_n", "at", "kind", "found", "row", "a.b"]
+    docs = spark.createDataFrame([("ask x@corp.org", *range(8)), ("nothing", *range(8))], columns)
+    rows = surrogates.replace_personal_data(docs, "key").collect()
+    assert [tuple(row)[1:-1] for row in rows] == [tuple(range(8))] * 2
+    assert sorted(row.n_entities for row in rows) == [0, 1]
+
+
 def labelled(spark):
     rows = [(i, f"the {'moron' if i % 4 == 0 else 'person'} number w{i % 13} walks over w{i % 7}", i % 4 == 0) for i in range(400)]
     docs = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
@@ -274,10 +309,85 @@ def test_languages_and_texts_without_letters(spark):
     assert {r.lang_pred for r in language.identify(odd_documents(spark), nothing).collect()} == {"und"}
 
 
-def test_site_records_shrink_towards_the_whole(spark):
-    docs, labels = odd_documents(spark), labelled(spark)[1]
-    found = site_quality.site_quality(docs, labels).collect()
-    assert len(found) == 9 and all(0 <= r.score <= 1 for r in found)
+def test_site_scores_equal_a_plain_calculation(spark):
+    docs, labels = labelled(spark)
+    sited = docs.selectExpr("doc_id", "text", "'good.org' as host", "concat('/', doc_id % 3) as path")
+    bad = spark.createDataFrame([(1000 + i, "$$$ " * 3, "bad.org", "/a") for i in range(60)]
+                                + [(2000, "$$$ " * 3, "new.org", "/a"), (None, None, None, None)], "doc_id long, text string, host string, path string")
+    known = labels.union(bad.where("doc_id < 1030").selectExpr("doc_id", "0", "0"))
+    found = site_quality.site_quality(sited.union(bad), known, also=("host", "path")).collect()
+    assert len(found) == 462
+
+    def logit(p: float) -> float:
+        p = min(max(p, 1e-6), 1 - 1e-6)
+        return math.log(p / (1 - p))
+
+    def sums(*columns: str) -> dict[tuple, tuple[int, float]]:
+        groups: dict[tuple, list[float]] = {}
+        for row in found:
+            groups.setdefault(tuple(row[c] for c in columns), []).append(row.text_score)
+        return {group: (len(scores), sum(scores)) for group, scores in groups.items()}
+
+    def strength(groups: list[tuple[int, float, float]]) -> float:
+        chance = sum(n * p * (1 - p) for n, _, p in groups)
+        spread = sum(n * (good / n - p) ** 2 - p * (1 - p) for n, good, p in groups)
+        return min(max(chance / spread - 1, 1), 1e6) if spread > 0 else 1e6
+
+    mean = sum(r.text_score for r in found) / len(found)
+    sites, sections = sums("host"), sums("host", "path")
+    weight = strength([(n, good, mean) for n, good in sites.values()])
+    prior = {site: (good + weight * mean) / (n + weight) for site, (n, good) in sites.items()}
+    inner = strength([(n, good, prior[group[:1]]) for group, (n, good) in sections.items()])
+    for row in found:
+        n, good = sections[row.host, row.path]
+        site_score = (good - row.text_score + inner * prior[(row.host,)]) / (n - 1 + inner)
+        assert row.site_score == pytest.approx(site_score)
+        assert logit(row.score) == pytest.approx(logit(row.text_score) + logit(site_score) - logit(mean), abs=0.01) \
+            or not 1e-5 < row.score < 1 - 1e-5
+    record = {row.host: row.site_score for row in found}
+    assert record["bad.org"] < record["new.org"] < record["good.org"]
+
+
+def test_pages_give_host_folder_and_visible_text(spark):
+    rows = [(1, "https://www.A.org/en/x?q=/1/", "<head><title>t</title></head><p>One <b>t</b>wo&amp;</p><script>x('</p>')</script>3 < 4"),
+            (2, "http://u@b.org:80/x.html", "a<style>p{}"), (3, None, None), (4, "no address", "")]
+    found = site_quality.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [(r.host, r.path, r.text and r.text.split()) for r in found] == [
+        ("a.org", "/en", ["One", "two&", "3", "<", "4"]), ("b.org", "", ["a"]), ("", "", None), ("", "", "")]
+
+
+def test_sampling_does_not_move_toxicity_scores(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "'one text' as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 10 = 0 as int) as toxic")
+    for per_label in (2000, 100):  # the second takes half of the toxic texts and an eighteenth of the others
+        score = toxicity.score(docs, toxicity.train(docs, labels, per_label=per_label)).first().score
+        assert score == pytest.approx(0.1, abs=0.03)
+
+
+def test_robust_centres_equal_those_of_all_halves(spark):
+    rng, half = np.random.default_rng(7), 12
+    names, rows, expected = list(quality_rules._FLOORS), [], {}
+    floors = np.diag([floor ** 2 for floor in quality_rules._FLOORS.values()])
+    for group in range(3):
+        points = np.concatenate([rng.normal(0, 1, (13, 4)) @ rng.normal(0, 1, (4, 4)), rng.normal(40, 1, (4, 4))])
+        halves = np.array(list(combinations(range(17), half)))
+        inner = points[halves] - points[halves].mean(axis=1, keepdims=True)
+        best = halves[np.linalg.det(inner.transpose(0, 2, 1) @ inner / half + floors).argmin()]
+        expected[str(group)] = points[best].mean(axis=0), points.std(axis=0)
+        rows += [(str(group), *point) for point in points.tolist()]
+    table = spark.createDataFrame(rows, ["group", *names])
+    found = quality_rules.robust_centres(table, ["group"], half / 17, 3).collect()
+    assert len(found) == 3
+    for row in found:
+        centre, spread = expected[row.group]
+        assert (np.abs([row[f"m_{i}"] for i in range(4)] - centre) < spread / 10).all()
+
+
+def test_documents_of_a_rare_language_are_compared_with_all(spark):
+    usual = [(i, " ".join(f"w{(i * 7 + k * k) % 997}x" for k in range(60 + i % 40)), "en", "s", "", "") for i in range(200)]
+    rare = [(1000 + i, " ".join(f"w{(i + k * k) % 997}{'$$$###' * (i % 2)}" for k in range(80)), "xx", "s", "", "") for i in range(39)]
+    found = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark.createDataFrame(usual + rare, SCHEMA)).collect()}
+    assert all(kept == (i < 1000 or i % 2 == 0) for i, kept in found.items()) and len(found) == 239
 
 
 def test_empty_tables_give_empty_results(spark):
@@ -286,4 +396,4 @@ def test_empty_tables_give_empty_results(spark):
     assert simhash.deduplicate(empty).count() == 0
     assert packing.pack_documents(empty, tokenizer_file("word_bpe_49k.json")).count() == 0
     assert surrogates.replace_personal_data(empty, "key").count() == 0
-    assert site_quality.site_quality(empty, labels).count() == 0
+    assert site_quality.site_quality(empty, labels, site_col="source", section_col="lang").count() == 0
