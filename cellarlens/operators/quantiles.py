@@ -4,7 +4,8 @@ Spark's ``percentile`` is exact but merges every distinct value of a group into
 buffer.  Here a small KLL sketch per group only proposes cut points around each wanted
 position.  The values between neighbouring cuts are then counted exactly, which tells
 in which interval a position lies, and only those intervals are ranked.  The result is
-exact wherever the cuts fall; a good sketch just keeps the ranked intervals short.
+exact wherever the cuts fall; a good sketch just keeps the ranked intervals short.  In
+very large groups those intervals are cut again until each is short enough for one task.
 It interpolates linearly between the order statistics at floor and ceil of
 ``p * (n - 1)``, as pandas, NumPy and DuckDB's ``quantile_cont`` do.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cellarlens.operators.attach import attach_stats
@@ -21,6 +22,8 @@ from cellarlens.session import materialize
 
 DEFAULT_ACCURACY = 10_000
 SKETCH_PARTS = 200
+RANKED_VALUES = 1_000_000  # distinct values that one task ranks at most
+NARROWING_PARTS = 64
 
 
 def value_sketches(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
@@ -51,10 +54,58 @@ def _numeric_values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
             .where(F.col("_x").isNotNull() & ~F.isnan("_x")))
 
 
+def _holds(position: Column, size: str) -> tuple[Column, Column]:
+    """Whether the ``size`` values from ``_start`` on include the order statistics below and above ``position``."""
+    return tuple((F.col("_start") <= k) & (k < F.col("_start") + F.col(size))
+                 for k in (F.floor(position), F.ceil(position)))
+
+
+def _position(p: float) -> Column:
+    return F.lit(p) * (F.col("_n") - 1).cast("double")
+
+
+def _holds_any(probs: Sequence[float], size: str) -> Column:
+    found = F.lit(False)
+    for p in probs:
+        low, high = _holds(_position(p), size)
+        found = found | low | high
+    return found
+
+
+def narrowed(held: DataFrame, probs: Sequence[float], by: Sequence[str], ranked_values: int,
+             few_groups: bool = True) -> DataFrame:
+    """Only the parts of intervals that hold a wanted position, none with over ``ranked_values`` distinct values.
+
+    ``held`` has each distinct value ``_x`` of an interval once, with its count ``_c``, the
+    group's size ``_n`` and the number ``_start`` of the group's values before the interval,
+    which also names the interval.  Each pass cuts the intervals at quantiles of their
+    distinct values and stores what is left, about one part in ``NARROWING_PARTS`` for each
+    position, so a few passes do for any size.
+    """
+    keys = [*by, "_start"]
+    while True:
+        held = materialize(held, "intervals")
+        longest = held.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if longest <= ranked_values:
+            return held
+        cuts = materialize(value_sketches(held, ["_x"], keys).select(*keys, F.array(
+            *[sketched_quantile("_x", i / NARROWING_PARTS) for i in range(1, NARROWING_PARTS)]).alias("_cuts")), "cuts")
+        parts = attach_stats(held, cuts, keys, few_groups).withColumn(
+            "_part", F.size(F.filter("_cuts", lambda cut: cut < F.col("_x")))).drop("_cuts")
+        before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = (parts.groupBy(*keys, "_n", "_part").agg(F.sum("_c").alias("_size"))
+                 .withColumn("_from", F.col("_start") + F.coalesce(F.sum("_size").over(before), F.lit(0))))
+        wanted = (sizes.withColumn("_whole", F.col("_start")).withColumn("_start", F.col("_from"))
+                  .where(_holds_any(probs, "_size"))
+                  .select(*by, F.col("_whole").alias("_start"), "_part", "_from"))
+        held = (attach_stats(parts, wanted, [*keys, "_part"], few_groups)
+                .select(*by, F.col("_from").alias("_start"), "_n", "_x", "_c"))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY,
                     wide_names: Sequence[str] | None = None,
-                    few_groups: bool = True) -> DataFrame:
+                    few_groups: bool = True, ranked_values: int = RANKED_VALUES) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
     Returns one row per group present and probability: ``*by, p, value``; with
@@ -64,14 +115,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     the number of groups grows with the data.  A higher ``accuracy`` ranks fewer values
     (about 16 in ``accuracy`` of the distinct ones per probability) with larger sketches.
     The cuts are computed at once and stored: sketches are random, and all later steps
-    must see the same ones.
+    must see the same ones.  Where a group is so large that a task might rank more than
+    ``ranked_values`` distinct values, its intervals are narrowed first.
     """
     by = list(by)
     probs = [float(p) for p in probs]
     margin = 8.0 / accuracy
     ranks = sorted({min(max(q, 0.0), 1.0) for p in probs for q in (p - margin, p + margin)})
     base = _numeric_values(df, value, by)
-    cuts = materialize(value_sketches(base, ["_x"], by, accuracy).select(
+    largest = Observation()
+    sketches = value_sketches(base, ["_x"], by, accuracy).observe(largest, F.max("_x__n").alias("n"))
+    cuts = materialize(sketches.select(
         *by, *[sketched_quantile("_x", q).alias(f"_cut{i}") for i, q in enumerate(ranks)]), "cuts")
 
     x = F.col("_x")
@@ -86,28 +140,20 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
              .withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
              .withColumn("_n", F.sum("_size").over(group)))
 
-    def position(p: float) -> Column:
-        return F.lit(p) * (F.col("_n") - 1).cast("double")
-
-    def holds(p: float, size: str) -> tuple[Column, Column]:
-        """Whether the ``size`` values from ``_start`` on include the order statistics below and above ``p``."""
-        return tuple((F.col("_start") <= k) & (k < F.col("_start") + F.col(size))
-                     for k in (F.floor(position(p)), F.ceil(position(p))))
+    held = (attach_stats(counts, sizes.where(_holds_any(probs, "_size")).drop("_size"), [*by, "_interval"], few_groups)
+            .select(*by, "_start", "_n", "_x", "_c"))
+    # An interval spans two margins, and up to two more where the sketch errs
+    if (largest.get["n"] or 0) * min(1.0, 4 * margin) > ranked_values:
+        held = narrowed(held, probs, by, ranked_values, few_groups)
+    earlier = Window.partitionBy(*by, "_start").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = held.withColumn("_start", F.col("_start") + F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
 
-    wanted = F.lit(False)
-    for p in probs:
-        low, high = holds(p, "_size")
-        wanted = wanted | low | high
-    earlier = Window.partitionBy(*by, "_interval").orderBy("_x").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (attach_stats(counts, sizes.where(wanted).drop("_size"), [*by, "_interval"], few_groups)
-              .withColumn("_start", F.col("_start") + F.coalesce(F.sum("_c").over(earlier), F.lit(0))))
-
-    picks = [F.max(F.when(held, x)).alias(f"_{side}{i}")
-             for i, p in enumerate(probs) for side, held in zip(("low", "high"), holds(p, "_c"))]
+    picks = [F.max(F.when(here, x)).alias(f"_{side}{i}")
+             for i, p in enumerate(probs) for side, here in zip(("low", "high"), _holds(_position(p), "_c"))]
     found = ranked.groupBy(*by).agg(F.max("_n").alias("_n"), *picks)
 
     def interpolated(i: int, p: float) -> Column:
-        share = position(p) - F.floor(position(p))
+        share = _position(p) - F.floor(_position(p))
         return F.col(f"_low{i}") + share * (F.col(f"_high{i}") - F.col(f"_low{i}"))
 
     if wide_names is not None:

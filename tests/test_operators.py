@@ -14,7 +14,7 @@ from cellarlens.functions.text import strip_text
 from cellarlens.operators import profile
 from cellarlens.operators.inference import mean_confidence_interval, welch_t_test
 from cellarlens.operators.keys import key_violations, repeat_counts
-from cellarlens.operators.quantiles import exact_quantiles, quantile_buckets
+from cellarlens.operators.quantiles import exact_quantiles, narrowed, quantile_buckets
 
 
 def values(spark, xs, name="x"):
@@ -194,3 +194,36 @@ def test_exact_quantiles_equal_numpy_at_every_size(spark, n, parts):
     probs = [0.0, 0.15, 0.5, 0.85, 1.0]
     want = np.quantile([r.x for r in df.collect()], probs)
     assert [r.value for r in exact_quantiles(df, "x", probs).orderBy("p").collect()] == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize("few_groups", [True, False])
+def test_quantiles_narrow_until_one_task_can_rank_an_interval(spark, few_groups):
+    rng = np.random.default_rng(5)
+    # A long tail, many copies of one value, and a group without a name
+    groups = {"tail": rng.pareto(1.1, 6_000), "copies": np.where(rng.random(4_000) < 0.4, 7.0, rng.normal(7, 2, 4_000)),
+              None: rng.random(3_000), "one": np.array([3.5])}
+    df = spark.createDataFrame([(g, float(x)) for g, xs in groups.items() for x in xs], "g string, x double")
+    probs = [0.0, 0.1, 0.5, 0.501, 0.99, 1.0]
+    got = exact_quantiles(df.repartition(5), "x", probs, by=["g"], accuracy=20, few_groups=few_groups, ranked_values=40)
+    rows = got.collect()
+    assert len(rows) == len(groups) * len(probs)
+    for r in rows:
+        assert r.value == pytest.approx(float(np.quantile(groups[r.g], r.p)), rel=1e-12)
+
+
+def test_narrowed_intervals_stay_short_and_keep_their_places(spark):
+    values = spark.range(5_000).select(
+        F.lit(100).cast("bigint").alias("_start"), F.lit(10_200).cast("bigint").alias("_n"),
+        F.col("id").cast("double").alias("_x"), F.lit(2).cast("bigint").alias("_c"))
+    left = narrowed(values, [0.5], [], 30).groupBy("_start").agg(F.count("*").alias("n"), F.min("_x").alias("x")).collect()
+    # Values from place 100 on come in pairs; the median lies between places 5099 and 5100
+    assert all(r.n <= 30 and r._start == 100 + 2 * r.x for r in left)
+    assert any(r._start <= 5_099 < r._start + 2 * r.n for r in left)
+    assert any(r._start <= 5_100 < r._start + 2 * r.n for r in left)
+
+
+def test_quantiles_of_empty_tables(spark):
+    df = spark.createDataFrame([], "g string, x double")
+    assert exact_quantiles(df, "x", [0.5], by=["g"]).count() == 0
+    assert exact_quantiles(spark.range(5).where("id < 0").withColumnRenamed("id", "x"), "x", [0.5]).count() == 0
+    assert exact_quantiles(spark.createDataFrame([("a", None)], df.schema), "x", [0.5], by=["g"]).count() == 0
