@@ -26,13 +26,19 @@ def write_version(df: DataFrame, table: str, number: int) -> str:
     return path
 
 
+def committed(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Number and folder of each committed version of ``table``, the latest last."""
+    target, files = _files(spark, f"{table}/version-*/{DONE}")
+    found = sorted(str(status.getPath().getParent()) for status in files.globStatus(target) or [])
+    return [(int(path.rsplit("-", 2)[1]), path) for path in found]
+
+
 def read_version(spark: SparkSession, table: str) -> DataFrame:
     """The latest committed version of ``table``."""
-    target, files = _files(spark, f"{table}/version-*/{DONE}")
-    found = [str(status.getPath().getParent()) for status in files.globStatus(target) or []]
+    found = committed(spark, table)
     if not found:
         raise FileNotFoundError(f"no version of {table} has been written")
-    return spark.read.parquet(max(found))
+    return spark.read.parquet(found[-1][1])
 
 
 def drop_oldest(spark: SparkSession, written: list[str], keep: int = 3) -> None:

@@ -14,9 +14,8 @@ from cellarlens.streaming.invoice_upsert import read_current_invoices, upsert_ba
 def test_invoices_survive_a_batch_with_a_new_column(spark, scratch_dir):
     table, day = f"{scratch_dir}/invoices", dt.datetime(2024, 1, 1)
     schema = "VendorNumber long, PONumber long, Freight double, LoadedAt timestamp"
-    upsert_batch(spark.createDataFrame([(1, n, 1.0, day) for n in range(100)], schema), 0, table)
-    upsert_batch(spark.createDataFrame([(1, 5, 2.0, day + dt.timedelta(1), "yes")], schema + ", Approval string"),
-                 1, table)
+    upsert_batch(spark.createDataFrame([(1, n, 1.0, day) for n in range(100)], schema), table)
+    upsert_batch(spark.createDataFrame([(1, 5, 2.0, day + dt.timedelta(1), "yes")], schema + ", Approval string"), table)
     rows = {r.PONumber: r for r in read_current_invoices(spark, table).collect()}
     assert len(rows) == 100
     assert (rows[5].Freight, rows[5].Approval) == (2.0, "yes")

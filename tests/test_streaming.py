@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellarlens.plans.summary import summary_from_tables
 from cellarlens.sources.csv_lines import read_landed_lines, typed_purchase_rows
-from cellarlens.sources.versions import drop_oldest, read_version, write_version
+from cellarlens.sources.versions import committed, drop_oldest, read_version, write_version
 from cellarlens.streaming.common import parquet_stream
 from cellarlens.streaming.invoice_upsert import read_current_invoices, upsert_batch
 from cellarlens.streaming.purchase_ingest import ingest_batch, read_ingested, start_purchase_ingest
@@ -133,7 +133,8 @@ def test_summary_refresh_stream_restart(spark, scratch_dir):
     assert normalise(got) == normalise(summary_from_tables(tables).toPandas())
 
 
-def test_invoice_upsert_keeps_latest_and_ignores_replays(spark, scratch_dir):
+@pytest.mark.parametrize("fold_every", [1, 3, 9])
+def test_invoice_upsert_keeps_latest_and_ignores_replays(spark, scratch_dir, fold_every):
     schema = "VendorNumber bigint, PONumber bigint, Freight decimal(18,4), LoadedAt timestamp_ntz"
     first = spark.createDataFrame([
         (1, 7, D("1.00"), "2024-01-01 00:00:00"), (1, 7, D("1.00"), "2024-01-01 00:00:00"),
@@ -144,12 +145,15 @@ def test_invoice_upsert_keeps_latest_and_ignores_replays(spark, scratch_dir):
                                    "VendorNumber bigint, PONumber bigint, Freight decimal(18,4), LoadedAt string") \
         .withColumn("LoadedAt", F.col("LoadedAt").cast("timestamp_ntz"))
     table = f"{scratch_dir}/invoices"
-    upsert_batch(first.select(*[c.split()[0] for c in schema.split(", ")]), 0, table, po_range=4)
-    upsert_batch(resent, 1, table, po_range=4)
-    upsert_batch(resent, 1, table, po_range=4)
-    got = {(r.VendorNumber, r.PONumber): r.Freight
-           for r in read_current_invoices(spark, table).collect()}
-    assert got == {(1, 7): D("1.5000"), (2, 8): D("2.0000")}
+    upsert_batch(first.select(*[c.split()[0] for c in schema.split(", ")]), table, fold_every)
+    before = read_current_invoices(spark, table)
+    upsert_batch(resent, table, fold_every)
+    upsert_batch(resent, table, fold_every)
+    upsert_batch(first, table, fold_every)  # an old batch that comes again later
+    got = [(r.VendorNumber, r.PONumber, r.Freight) for r in read_current_invoices(spark, table).orderBy("PONumber").collect()]
+    assert got == [(1, 7, D("1.5000")), (2, 8, D("2.0000"))]
+    assert {r.Freight for r in before.collect()} == {D("1.0000"), D("2.0000")}
+    assert len(committed(spark, f"{table}/whole")) == 4 // fold_every
 
 
 def test_readers_see_whole_versions(spark, scratch_dir):
