@@ -165,28 +165,33 @@ def build_index(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str =
 
 
 def search(index: DataFrame, queries: DataFrame, *, k: int = 10, effort: int = 128, id_col: str = "vec_id",
-           vector_col: str = "embedding", block_rows: int = 2_048) -> DataFrame:
+           vector_col: str = "embedding", block_rows: int = 2_048, blocks_per_copy: int = 64) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     ``score`` is the Euclidean distance between the original vectors in double precision;
     equal distances go to the smaller id, and a query never finds its own id.  Queries go
-    to every shard in blocks of about ``block_rows``.  Unusable queries have no result.
+    to every shard in blocks of about ``block_rows``.  A shard's graph is sent to one task
+    for every ``blocks_per_copy`` blocks, which bounds both the copies and a task's work.
+    Unusable queries have no result.
     """
     asked = queries.where(usable(vector_col)).select(F.col(id_col).cast("long").alias("id"),
                                                      F.col(vector_col).cast("array<double>").alias("vector"))
     blocks = max(1, -(-asked.count() // block_rows))
     shards = index.select("shard").distinct()
     dealt = (asked.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int"))
-             .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("queries")))
+             .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("queries"))
+             .withColumn("copy", F.floor(F.col("block") / blocks_per_copy).cast("int")))
     # every block of queries meets every shard: blocks x shards rows, each a bounded piece of work
     tasks = dealt.withColumn("shard", F.explode(F.lit(sorted(r[0] for r in shards.collect())).cast("array<int>")))
+    copies = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit((blocks - 1) // blocks_per_copy))))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 yield _search_shard(row, k, effort)
 
-    found = (tasks.join(index, "shard").repartition(F.col("shard"), F.col("block"))
+    # A broadcast would leave all shards to the few tasks that hold the blocks
+    found = (tasks.join(copies.hint("merge"), ["shard", "copy"])
              .mapInPandas(run, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

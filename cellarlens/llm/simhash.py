@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -74,6 +75,21 @@ def _ball(mask: int, radius: int) -> list[int]:
     return [sum(changed) for n in range(radius + 1) for changed in combinations(bits, n)]
 
 
+def segment_count_for(fingerprints: int, max_bits: int) -> int:
+    """How many segments, up to three, make the fewest look-ups and false matches for so many fingerprints.
+
+    A look-up meets about one fingerprint in ``2 ** bits`` of its segment by chance.  It is
+    shuffled, so it is taken to cost as much as comparing sixteen matches.  More than three
+    segments are so short that texts of one kind often share them.
+    """
+    def work(count: int) -> float:
+        parts = [(mask.bit_count(), radius) for mask, radius in segments(count, max_bits)]
+        return sum(sum(comb(bits, n) for n in range(radius + 1)) * (1 + fingerprints / 2 ** bits / 16)
+                   for bits, radius in parts)
+
+    return min((3, 2, 1), key=work)
+
+
 def _keys(places: list[tuple[int, int, int]]) -> Column:
     """One (segment, key) per place: the fingerprint's bits in ``mask`` with those in ``flip`` changed."""
     signed = [tuple(x - (1 << 64) if x >> 63 else x for x in place) for place in places]
@@ -106,7 +122,7 @@ def links(distinct: DataFrame, max_bits: int = 4, segment_count: int = 3) -> Dat
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", words_per_shingle: int = 4,
-                    max_bits: int = 4, segment_count: int = 3) -> DataFrame:
+                    max_bits: int = 4, segment_count: int | None = None) -> DataFrame:
     """``id_col``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
     Two documents are linked if their fingerprints differ in at most ``max_bits`` bits;
@@ -114,11 +130,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", words_per_shingle:
     included.  Null, empty and word-less texts have fingerprint 0 and are linked like
     any other.  Copies share one fingerprint, which is looked up once, so a group of
     copies costs no more than a single text.  Rows with a null id are fingerprinted but
-    never name a group; other columns are ignored, whatever their names.
+    never name a group; other columns are ignored, whatever their names.  The number of
+    segments follows the number of fingerprints unless given; it never changes the result.
     """
     marked = materialize(fingerprints(docs, id_col, words_per_shingle), "fingerprints")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct")
-    grouped = components(links(distinct, max_bits, segment_count))
+    parts = segment_count or segment_count_for(distinct.count(), max_bits)
+    grouped = components(links(distinct, max_bits, parts))
     smallest = (distinct.join(grouped, F.col("fingerprint") == F.col("node"), "left")
                 .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
     roots = smallest.groupBy("root").agg(F.min("first_id").alias("component_id"))

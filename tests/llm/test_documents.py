@@ -90,6 +90,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.fingerprint % (1 << 64) for r in found} == prints
     assert {r.doc_id: r.component_id for r in found} == group
     assert sorted(r.doc_id for r in simhash.deduplicate(docs.union(docs)).collect()) == sorted(set(group.values()))
+    wide = simhash.near_duplicates(docs, segment_count=2).collect()
+    assert {r.doc_id: r.component_id for r in wide} == group
+
+
+def test_more_fingerprints_get_longer_segments():
+    chosen = [simhash.segment_count_for(10 ** n, 4) for n in range(12)]
+    assert chosen[0] == 3 and chosen[-1] < 3 and chosen == sorted(chosen, reverse=True)
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 4])

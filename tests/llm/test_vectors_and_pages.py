@@ -30,6 +30,15 @@ def test_neighbours_recall_copies_and_unusable_vectors(spark):
     assert graph_search.nearest(vectors.limit(0), vectors).count() == 0
 
 
+def test_small_query_blocks_give_the_same_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = spark.createDataFrame([(i, rng.normal(size=6).tolist()) for i in range(300)], "vec_id long, embedding array<double>")
+    queries = vectors.where("vec_id % 10 = 0")
+    whole = graph_search.nearest(vectors, queries, shard_rows=100).collect()
+    small = graph_search.nearest(vectors, queries, shard_rows=100, block_rows=4, blocks_per_copy=3).collect()
+    assert len(whole) == 300 and sorted(whole) == sorted(small)
+
+
 def test_equal_distances_go_to_the_smaller_ids(spark):
     around = np.ones(64) + np.eye(64)
     rows = [(0, [1.0] * 64)] + [(1 + i * 37 % 64, point.tolist()) for i, point in enumerate(around)]
