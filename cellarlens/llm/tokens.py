@@ -56,7 +56,7 @@ class WordTokenizer(WordMemo):
 
     def _piece(self, piece: str) -> bytes:
         if not piece.isascii():
-            piece = "".join(self.letters[byte] for byte in piece.encode())
+            piece = piece.encode().decode("latin-1").translate(self.letters)
         return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
 
     def whole(self, text: str) -> bytes:
@@ -70,7 +70,8 @@ class WordTokenizer(WordMemo):
         words = pc.ascii_split_whitespace(pa.array(
             [text.lower() if here else "" for text, here in zip(texts, plain, strict=True)], pa.large_string()))
         coded = words.values.dictionary_encode()
-        known = [self[word] for word in coded.dictionary.to_pylist()]
+        # numpy hands out all strings at once; to_pylist wraps each one first and takes ten times as long
+        known = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
         ids = np.frombuffer(b"".join(known), dtype="<u4")
         sizes = np.fromiter(map(len, known), dtype=np.int32, count=len(known)) // 4
         starts = np.cumsum(sizes, dtype=np.int32) - sizes
