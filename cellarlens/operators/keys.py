@@ -26,13 +26,18 @@ def key_violations(df: DataFrame, keys: Sequence[str], check_name: str,
         F.lit(check_name).alias("check_name"), *padded, "rows")
 
 
-def repeat_counts(df: DataFrame, table_name: str) -> DataFrame:
+def repeat_counts(df: DataFrame, table_name: str, rows_per_task: int = 250_000) -> DataFrame:
     """Row count, distinct-row count (NULL equal to NULL) and repeats of one table.
 
-    One distributed group-by over all columns; a row repeated many times collapses
-    in the map-side partial aggregate.
+    Nearly all rows are distinct, so grouping them before they are shuffled would only
+    keep a whole scan split in a task's memory.  Rows first go to tasks by their hash,
+    about ``rows_per_task`` to each, and are grouped there; copies of one row meet in one
+    task, where they take the room of one.  ``df`` is counted first to choose the number
+    of tasks, which for a table in Parquet files reads no rows.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    tasks = df.count() // rows_per_task + 2  # one task alone would also group the next small tables of a union
+    groups = (df.withColumn("_hash", F.xxhash64(*df.columns)).repartition(tasks, "_hash")
+              .groupBy("_hash", *df.columns).agg(F.count(F.lit(1)).alias("_c")))
     return groups.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -152,6 +152,18 @@ def test_repeat_counts_treat_nulls_as_equal(spark):
     assert (r.rows, r.distinct_rows, r.repeats) == (3, 2, 1)
 
 
+def test_repeat_counts_group_rows_only_after_spreading_them(spark):
+    df = spark.createDataFrame([(0.0, None), (-0.0, None), (math.nan, "x"), (math.nan, "x"), (1.0, "y")], "a double, b string")
+    counts = repeat_counts(df, "t", rows_per_task=1)
+    r = counts.collect()[0]
+    assert (r.rows, r.distinct_rows, r.repeats) == (5, 3, 2)
+    plan = repeat_counts(df, "t", rows_per_task=1)._jdf.queryExecution().executedPlan().toString()
+    grouping, spreading = plan.split("REPARTITION_BY_NUM")
+    assert "hashpartitioning(_hash" in grouping and ", 7)" in grouping
+    assert "Aggregate" in grouping and "Aggregate" not in spreading
+    assert "ENSURE_REQUIREMENTS" not in grouping.split("_hash", 1)[1]
+
+
 def test_no_nan_in_profiles(spark):
     long = values(spark, [1.0], "value").withColumn("g", F.lit("one"))
     r = profile.describe(long, ["g"]).collect()[0]
