@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cellarlens.llm.folds import bounded_sample, sampling_shares
 from cellarlens.llm.ngrams import GramHasher
+from cellarlens.llm.texts import map_texts
 
 UNKNOWN = "und"
 SIZES = (2, 3, 4, 5)
@@ -136,4 +137,4 @@ def identify(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id")
 
     rows = docs.select(id_col, F.col("text").cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{id_col}` {kind}, lang_pred string, score double")
+    return map_texts(rows, run, f"`{id_col}` {kind}, lang_pred string, score double")

@@ -14,14 +14,16 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cellarlens.llm.places import numbered
+from cellarlens.llm.texts import map_texts
 from cellarlens.llm.tokens import WordTokenizer
 from cellarlens.session import materialize
 
 _FRAME = 1 << 22  # bytes of token ids that a task gives out at once
-PLAN_COLUMNS = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
+PLAN_COLUMNS = ["length", "first_rank", "last_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", capacity: int = 4096,
@@ -53,8 +55,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id"
 
     rows = docs.select(id_col, F.col("text").cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long"
-                            + ", ids binary" * with_ids)
+    return map_texts(rows, run, f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long"
+                     + ", ids binary" * with_ids)
 
 
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -111,7 +113,9 @@ def pack(pieces: DataFrame, *, capacity: int = 4096) -> DataFrame:
     spark = pieces.sparkSession
     stored = materialize(pieces.withColumn("row_", F.monotonically_increasing_id()), "pieces")
     counts = {row["length"]: row["count"] for row in stored.groupBy("length").count().collect()}
-    planned = spark.createDataFrame(plan(counts, capacity), PLAN_COLUMNS)
+    # an Arrow table needs no Python workers on the executors, rows in a list do
+    planned = spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(
+        plan(counts, capacity), columns=PLAN_COLUMNS, dtype="int64")))
     place = F.col("rank") - F.col("first_rank")
     places = (numbered(stored.select("row_", "length"), "length", "row_", "rank").join(F.broadcast(planned), "length")
               .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cellarlens.llm.components import components
+from cellarlens.llm.texts import map_texts
 from cellarlens.session import materialize
 
 _BLOCK = 1 << 16  # shingles counted at once
@@ -52,7 +53,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", words_per_shingle: int
 
     rows = docs.select(id_col, F.col("text").cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{id_col}` {kind}, fingerprint long")
+    return map_texts(rows, run, f"`{id_col}` {kind}, fingerprint long")
 
 
 def segments(count: int, max_bits: int) -> list[tuple[int, int]]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cellarlens.llm.folds import bounded_sample, log_odds_shift, sampling_shares
 from cellarlens.llm.ngrams import GramHasher
+from cellarlens.llm.texts import map_texts
 from cellarlens.session import materialize
 
 SIZES = (3, 4, 5, 6)
@@ -135,4 +136,4 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id") -> Data
 
     rows = docs.select(id_col, F.col("text").cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{id_col}` {kind}, score double")
+    return map_texts(rows, run, f"`{id_col}` {kind}, score double")

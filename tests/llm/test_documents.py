@@ -10,13 +10,14 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from hypothesis import given, settings, strategies as st
 
 import corpus_pipeline
 from cellarlens.llm import (language, packing, piece_codec, quality_rules, simhash, site_quality, surrogates,
-                            toxicity)
+                            texts, toxicity)
 from cellarlens.llm.tokens import WordTokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string"
@@ -126,6 +127,20 @@ def test_packed_pieces_are_gapless_and_whole(spark):
         assert ids == tokenizer.whole(text[doc_id]) + (1).to_bytes(4, "little")
 
 
+def test_tasks_take_texts_apart_a_few_megabytes_at_a_time(spark):
+    def sizes(frames):
+        for frame in frames:
+            yield pd.DataFrame({"doc_id": [frame["doc_id"].iloc[0]], "rows": [len(frame)],
+                                "size": [frame["text"].str.len().sum()]})
+
+    docs = spark.range(3_000, numPartitions=1).selectExpr("if(id = 0, null, id) as doc_id", "repeat('word ', 2000) as text")
+    found = texts.map_texts(docs, sizes, "doc_id long, rows int, size long").collect()
+    assert sum(row["rows"] for row in found) == 3_000
+    assert sum(row["size"] for row in found) == 3_000 * 10_000
+    assert max(row["size"] for row in found) < 5_000_000
+    assert found[0]["doc_id"] is None and len({row["doc_id"] for row in found}) == len(found)
+
+
 def test_the_pipeline_ends_with_token_ids(spark):
     rows = corpus_pipeline.packed(spark, odd_documents(spark, 5), "").collect()
     tokenizer = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
